@@ -68,9 +68,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open a folder of Parquet files of table ``name`` as a file stream with the table's fixed schema."""
+def read_stream(
+    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None, glob: str | None = None
+) -> DataFrame:
+    """Open a folder of Parquet files of table ``name`` as a file stream with the table's fixed schema.
+
+    ``glob`` limits the stream to matching file names in the folder; files are
+    taken in modification-time order, oldest first.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
