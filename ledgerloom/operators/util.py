@@ -23,3 +23,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def ordered_index(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... in ``order`` without moving them all into one task.
+
+    Rows are range-partitioned and sorted on ``order``, numbered within their
+    partition, and shifted by the row count of all earlier partitions (a table
+    with one row per partition, broadcast). Ties in ``order`` must not exist.
+    """
+    from pyspark.sql.window import Window
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parted = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0)).alias("_off")
+    )
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_part", "_local", "_off")

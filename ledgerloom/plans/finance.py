@@ -7,9 +7,11 @@ DataFrame. Month-scoped jobs default to March 2024.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import cleaning as C
+from ledgerloom.operators import drilldown as D
 from ledgerloom.operators import reconciliation as R
 from ledgerloom.sources.tables import read_table
 
@@ -179,3 +181,14 @@ def recon_digest(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month
     """One-row digest of a month's two-way reconciliation."""
     return R.recon_digest(FinanceInputs(spark, root).two_way(year, month))
 
+
+
+def drill_down_transactions(
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
+) -> DataFrame:
+    """Ledger and bank lines behind why-questions about the month's varying groups."""
+    fin = FinanceInputs(spark, root)
+    # The month's groups feed numbering, resolution and both word tables: computed once and kept.
+    two = fin.two_way(year, month).persist(StorageLevel.MEMORY_AND_DISK)
+    resolved = D.resolve_questions(D.variance_questions(two), two)
+    return D.drill_down(resolved, D.token_rows(fin.ledger, year, month), D.token_rows(fin.bank, year, month))

@@ -359,3 +359,37 @@ LEFT JOIN led_tot l USING (year, month, entity, bu, remarks)
 LEFT JOIN bank_tot b USING (year, month, entity, bu, remarks)
 LEFT JOIN dep_tot d USING (year, month, entity, bu, remarks)
 """
+
+DRILL_DOWN_TRANSACTIONS_SQL = RECON_MARCH_2024 + r""",
+q AS (
+  SELECT row_number() OVER (ORDER BY entity, bu, remarks) AS question_id,
+    'Why is ' || bu || ' off for ' || regexp_extract(remarks, 'ORIG CO NAME:[^A-Za-z0-9]*([A-Za-z0-9]+)', 1) || '?'
+      AS question
+  FROM two_way WHERE variance <> 0
+),
+rb AS (
+  SELECT q.question_id, min(t.bu) AS r_bu FROM q, (SELECT DISTINCT bu FROM two_way) t
+  WHERE contains(upper(q.question), upper(t.bu)) GROUP BY 1
+),
+rr AS (
+  SELECT q.question_id, min(t.remarks) AS r_rem FROM q, (SELECT DISTINCT remarks FROM two_way) t
+  WHERE EXISTS (
+    SELECT 1 FROM unnest(regexp_extract_all(upper(t.remarks), '[A-Za-z0-9]+')) AS u(w)
+    WHERE length(w) > 3 AND w NOT IN ('ORIG', 'NAME')
+      AND list_contains(regexp_extract_all(upper(q.question), '[A-Za-z0-9]+'), w))
+  GROUP BY 1
+),
+res AS (
+  SELECT q.question_id, rb.r_bu, rr.r_rem FROM q LEFT JOIN rb USING (question_id) LEFT JOIN rr USING (question_id)
+  WHERE rb.r_bu IS NOT NULL OR rr.r_rem IS NOT NULL
+),
+lines AS (
+  SELECT 'ledger' AS side, line_id, bu, remarks, txn_date, credit FROM ledger_clean
+  WHERE status = 'clean' AND year = 2024 AND month = 3 AND contains(remarks, 'ORIG CO NAME')
+  UNION ALL
+  SELECT 'bank', bank_line_id, bu, remarks, txn_date, credit FROM bank_clean
+  WHERE status = 'clean' AND year = 2024 AND month = 3 AND contains(remarks, 'ORIG CO NAME')
+)
+SELECT res.question_id, l.side, l.line_id, l.bu, l.remarks, l.txn_date, l.credit
+FROM res JOIN lines l ON (res.r_bu IS NULL OR l.bu = res.r_bu) AND (res.r_rem IS NULL OR l.remarks = res.r_rem)
+"""

@@ -26,6 +26,7 @@ CASES = [
     (J.recon_match_rates, Q.RECON_MATCH_RATES_SQL),
     (J.recon_digest, Q.RECON_DIGEST_SQL),
     (J.reconcile_all_periods, Q.RECONCILE_ALL_PERIODS_SQL),
+    (J.drill_down_transactions, Q.DRILL_DOWN_TRANSACTIONS_SQL),
 ]
 
 
