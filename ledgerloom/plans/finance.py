@@ -7,13 +7,19 @@ DataFrame. Month-scoped jobs default to March 2024.
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleaning as C
 from ledgerloom.operators import drilldown as D
+from ledgerloom.operators import ledger_analytics as A
 from ledgerloom.operators import reconciliation as R
 from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.writers import safe_name, write_bundle, write_loaded, write_partitioned
+from ledgerloom.streaming.common import new_job_dirs
 
 DEFAULT_YEAR = 2024
 DEFAULT_MONTH = 3
@@ -192,3 +198,60 @@ def drill_down_transactions(
     two = fin.two_way(year, month).persist(StorageLevel.MEMORY_AND_DISK)
     resolved = D.resolve_questions(D.variance_questions(two), two)
     return D.drill_down(resolved, D.token_rows(fin.ledger, year, month), D.token_rows(fin.bank, year, month))
+
+
+# ---- sinks -------------------------------------------------------------------
+
+
+def publish_loads(spark: SparkSession, root: str, out_root: str, allow_thousands: bool = False) -> None:
+    """Write the clean ledger, bank and deposit tables by year and month, and their quarantines by status.
+
+    The ledger table is rebuilt from every export each run (latest export per
+    line wins), so re-running on the same input rewrites identical partitions.
+    """
+    fin = FinanceInputs(spark, root, allow_thousands)
+    write_loaded(fin.ledger, out_root, "ledger")
+    write_loaded(fin.bank, out_root, "bank")
+    write_loaded(fin.deposits, out_root, "deposits")
+    fin.mapping.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_root, "unit_mapping"))
+
+
+def backfill_all_periods(spark: SparkSession, root: str, out_path: str) -> None:
+    """Write the three-way reconciliation of every month by year and month, replacing only recomputed months."""
+    write_partitioned(reconcile_all_periods(spark, root), out_path, ["year", "month"])
+
+
+def publish_recon_reports(
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH, out_dir: str | None = None
+) -> DataFrame:
+    """Write a month's core reports and one diagnostics file per non-empty reject set; return the manifest.
+
+    Without ``out_dir`` the bundle goes to a new folder under the session's
+    shared checkpoint folder.
+    """
+    if out_dir is None:
+        out_dir = new_job_dirs(spark, "recon-reports")[1]
+    fin = FinanceInputs(spark, root)
+    led = fin.ledger.persist(StorageLevel.MEMORY_AND_DISK)
+    bank = fin.bank.persist(StorageLevel.MEMORY_AND_DISK)
+    deps = fin.deposits.persist(StorageLevel.MEMORY_AND_DISK)
+    trends = A.top_trends(A.classify_trend(led, A.trend_window(led)))
+    reports = [
+        ("core/recon_summary.csv", fin.three_way(year, month), True),
+        ("core/trend_decreasing.csv", trends.filter(F.col("direction") == "DECREASING"), True),
+        ("core/trend_increasing.csv", trends.filter(F.col("direction") == "INCREASING"), True),
+        ("core/round_amounts.csv", A.flag_round_amounts(led, year, month), True),
+        ("core/bu_materiality.csv", A.unit_materiality(led, year, month), True),
+    ]
+    for source, df, statuses in (
+        ("ledger", led, ("rejected",)),
+        ("bank", bank, ("missing", "zero", "noise", "unmapped")),
+        ("deposits", deps, ("missing", "no_token")),
+    ):
+        for st in statuses:
+            reports.append((f"diagnostics/{safe_name(f'{source}_{st}')}.csv", df.filter(F.col("status") == st), False))
+    try:
+        return write_bundle(reports, out_dir)
+    finally:
+        for df in (led, bank, deps):
+            df.unpersist()
