@@ -14,6 +14,8 @@ from ledgerloom.operators import statements as S
 from ledgerloom.operators.cleaning import trimmed_upper
 from ledgerloom.plans.finance import DEFAULT_MONTH, DEFAULT_YEAR, FinanceInputs
 from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.writers import write_section_index
+from ledgerloom.sources.writers import write_statement_extracts as write_extracts
 
 DEFAULT_GROUP = "Group A"
 
@@ -132,3 +134,14 @@ def scan_questions(spark: SparkSession, root: str) -> DataFrame:
 def tag_questions(spark: SparkSession, root: str) -> DataFrame:
     """Intent and why flag of every question line."""
     return S.tag_questions(read_table(spark, root, "inbox_lines"))
+
+
+def write_statement_extracts(
+    spark: SparkSession, root: str, out_dir: str, agencies: list[str] | None = None, with_index: bool = False
+) -> None:
+    """Write one text extract per selected agency, and optionally the section index."""
+    lines = read_table(spark, root, "inbox_lines")
+    sections = S.index_statement_sections(lines)
+    write_extracts(S.split_statements(lines, sections, agencies=agencies), out_dir + "/extracts")
+    if with_index:
+        write_section_index(sections, out_dir + "/index.csv")

@@ -68,3 +68,33 @@ def write_bundle(reports: list[tuple[str, DataFrame, bool]], root: str) -> DataF
             write_csv(relabel(df), os.path.join(root, rel), single_file=small)
     rows = [(rel, int(counts[rel])) for rel, _, _ in reports if counts.get(rel, 0) > 0]
     return spark.createDataFrame(rows, "path string, rows bigint")
+
+
+def write_statement_extracts(section_lines: DataFrame, out_dir: str, separator: str = "%#%#%",
+                             partitions: int | None = None) -> None:
+    """One text output per agency: its sections in (path, header_line) order, each followed by ``separator``.
+
+    Range partitioning on (agency, path, header_line, line_no) lets a very
+    large agency span several ordered part files inside its folder
+    (``agency=<name>/part-*``); reading the parts in name order gives the
+    extract in order.
+    """
+    key = ["agency", "path", "header_line"]
+    seps = section_lines.select(*key).distinct().select(
+        *key, F.lit(2**31 - 1).alias("line_no"), F.lit(separator).alias("line")
+    )
+    rows = section_lines.select(*key, "line_no", "line").unionByName(seps)
+    n = partitions or int(section_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        rows.repartitionByRange(n, *key, "line_no")
+        .sortWithinPartitions(*key, "line_no")
+        .select("agency", "line")
+        .write.mode("overwrite")
+        .partitionBy("agency")
+        .text(out_dir)
+    )
+
+
+def write_section_index(sections: DataFrame, path: str) -> None:
+    """The section index as a headed CSV ordered by path and header line."""
+    write_csv(sections.orderBy("path", "header_line"), path)
