@@ -24,9 +24,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same padding characters as a plain set, for btrim (no regular expression per row).
+_PAD_CHARS = " \t\n\r\f\u000b\u00a0"
+
+
 def trim_padding(c: str | Column) -> Column:
     """Remove leading and trailing whitespace, tabs and no-break spaces."""
-    return F.regexp_replace(_col(c), f"^{_PAD}+|{_PAD}+$", "")
+    return F.btrim(_col(c), F.lit(_PAD_CHARS))
 
 
 def normalize_text(c: str | Column, null_as_empty: bool = False) -> Column:
@@ -51,22 +55,33 @@ def entity_key(c: str | Column) -> Column:
     return F.upper(F.regexp_replace(F.coalesce(_col(c), F.lit("")), "[^A-Za-z0-9]+", ""))
 
 
-# Date layouts found in the exports, tried in this order. Two-digit years
-# ('yy') read as 2000+yy; 'd/M/yyyy' only applies when 'M/d/yyyy' is not a
-# real date (first number above 12).
-DATE_FORMATS = ("yyyy-M-d", "M/d/yy", "M/d/yyyy", "d/M/yyyy", "yyyyMMdd", "yyyy/M/d", "MMM d, yyyy")
+# Date layouts found in the exports: (shape of the text, parse patterns tried in order).
+# Two-digit years ('yy') read as 2000+yy; 'd/M/yyyy' only applies when 'M/d/yyyy'
+# is not a real date (first number above 12). Testing the shape first means each
+# value is parsed with the one layout it can be, instead of failing through all.
+DATE_LAYOUTS = (
+    (r"^\d{4}-\d{1,2}-\d{1,2}$", ("yyyy-M-d",)),
+    (r"^\d{1,2}/\d{1,2}/\d{2}$", ("M/d/yy",)),
+    (r"^\d{1,2}/\d{1,2}/\d{4}$", ("M/d/yyyy", "d/M/yyyy")),
+    (r"^\d{8}$", ("yyyyMMdd",)),
+    (r"^\d{4}/\d{1,2}/\d{1,2}$", ("yyyy/M/d",)),
+    (r"^[A-Za-z]{3} \d{1,2}, \d{4}$", ("MMM d, yyyy",)),
+)
 
 _TRAILING_TIME = r"[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(\s*[AaPp][Mm])?$"
 
 
-def parse_mixed_dates(c: str | Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
+def parse_mixed_dates(c: str | Column, layouts: tuple = DATE_LAYOUTS) -> Column:
     """Parse a date written in any of the export layouts.
 
     The text is trimmed, inner runs of spaces are collapsed and any trailing
     time of day is ignored. Impossible dates (Feb 30) and other text give null.
     """
     t = F.regexp_replace(F.regexp_replace(trim_padding(c), r"\s+", " "), _TRAILING_TIME, "")
-    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
+    out = F.lit(None).cast("date")
+    for shape, patterns in reversed(layouts):
+        out = F.when(t.rlike(shape), F.coalesce(*[F.try_to_date(t, p) for p in patterns])).otherwise(out)
+    return out
 
 
 def parse_amounts(c: str | Column, allow_thousands: bool = False) -> Column:

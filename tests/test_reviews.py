@@ -96,3 +96,11 @@ def test_code_tiers_on_made_up_outputs(spark):
     assert not [g for g in got if g[0] == 6]
     last = [r for r in X.extract_code_blocks(df).collect() if r.output_id == 1][0]
     assert last.code.endswith("x = 1")
+
+
+def test_verdicts_match_sql(spark, sf01, odd):
+    from ledgerloom.plans import reviews_sql
+    from tests.oracle import assert_same
+
+    for root in (sf01, odd):
+        assert_same(J.review_verdicts(spark, root), root, reviews_sql.REVIEW_VERDICTS_SQL)

@@ -38,3 +38,17 @@ def test_loads_and_backfill_are_idempotent(spark, sf01, scratch_dir):
     one = spark.read.parquet(path).filter("year = 2024 AND month = 3").drop("year", "month")
     want = J.reconcile_three_way(spark, sf01).drop("year", "month")
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, want.select(*one.columns).collect()))
+
+
+def test_run_artifacts_round_trip(spark, sf01, scratch_dir):
+    from ledgerloom.plans import runs
+
+    runs.publish_run_artifacts(spark, sf01, scratch_dir)
+    art = runs.load_run_artifacts(spark, sf01)
+    n_bad = art.filter("parse_status <> 'ok'").count()
+    assert spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count() == n_bad
+    dec = spark.read.json(os.path.join(scratch_dir, "export", "decisions"))
+    assert dec.count() == runs.decision_next_step(spark, sf01).count()
+    summary = {r.run_id: r.total for r in runs.approval_summary(spark, sf01).collect()}
+    exported = spark.read.json(os.path.join(scratch_dir, "export", "approvals")).groupBy("run_id").count().collect()
+    assert {r.run_id: r["count"] for r in exported} == {k: v for k, v in summary.items() if v}
