@@ -19,7 +19,7 @@ from ledgerloom.operators import ledger_analytics as A
 from ledgerloom.operators import reconciliation as R
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.writers import safe_name, write_bundle, write_loaded, write_partitioned
-from ledgerloom.streaming.common import new_job_dirs
+from ledgerloom.streaming.common import new_job_dirs, state_root
 
 DEFAULT_YEAR = 2024
 DEFAULT_MONTH = 3
@@ -62,13 +62,28 @@ class FinanceInputs:
             lambda: C.load_deposits(self.raw("deposit_lines"), self.raw("unit_aliases"), self.allow_thousands),
         )
 
+    def slices(self, year: int | None, month: int | None):
+        """Clean, token-bearing ledger, bank and deposit rows of one month (all months when None).
+
+        The ledger slice feeds the ledger totals and both entity scoping sets,
+        so it is checkpointed to the session's shared checkpoint folder: the
+        ledger exports are scanned and cleaned once per job and lineage starts
+        at the checkpoint. Bank and deposit slices are read once per report and
+        stay lazy, so their scans run concurrently in the report's own plan.
+        """
+        key = ("slices", year, month)
+        if key not in self._cache:
+            state_root(self.spark)
+            led = R.scope_rows(self.ledger, year, month).checkpoint(eager=True)
+            self._cache[key] = (led, R.scope_rows(self.bank, year, month), R.scope_rows(self.deposits, year, month))
+        return self._cache[key]
+
     def scoped(self, year: int | None, month: int | None, entities: DataFrame | None = None):
         """Ledger, bank and deposit rows in scope for one month (all months when year/month are None)."""
-        led = R.scope_rows(self.ledger, year, month, entity_col="entity")
+        led, bank, dep = self.slices(year, month)
+        led = led.filter(F.col("entity") != "")
         if entities is not None:
             led = led.join(entities, "entity", "left_semi")
-        bank = R.scope_rows(self.bank, year, month)
-        dep = R.scope_rows(self.deposits, year, month)
         return led, bank, dep
 
     def two_way(self, year: int | None = DEFAULT_YEAR, month: int | None = DEFAULT_MONTH) -> DataFrame:
@@ -194,10 +209,11 @@ def drill_down_transactions(
 ) -> DataFrame:
     """Ledger and bank lines behind why-questions about the month's varying groups."""
     fin = FinanceInputs(spark, root)
-    # The month's groups feed numbering, resolution and both word tables: computed once and kept.
-    two = fin.two_way(year, month).persist(StorageLevel.MEMORY_AND_DISK)
-    resolved = D.resolve_questions(D.variance_questions(two), two)
-    return D.drill_down(resolved, D.token_rows(fin.ledger, year, month), D.token_rows(fin.bank, year, month))
+    led, bank, _ = fin.slices(year, month)
+    # The month's groups feed numbering, resolution and both word tables: computed once and checkpointed.
+    two = fin.two_way(year, month).checkpoint(eager=True)
+    resolved = D.resolve_questions(D.variance_questions(two), two).checkpoint(eager=True)
+    return D.drill_down(resolved, led, bank)
 
 
 # ---- sinks -------------------------------------------------------------------

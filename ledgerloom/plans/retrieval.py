@@ -15,6 +15,7 @@ from ledgerloom.operators import retrieval as R
 from ledgerloom.operators import statements as S
 from ledgerloom.operators import vectors as V
 from ledgerloom.sources.tables import read_table
+from ledgerloom.streaming.common import state_root
 
 
 def chunk_documents(spark: SparkSession, root: str, chunk_size: int = 700) -> DataFrame:
@@ -22,6 +23,18 @@ def chunk_documents(spark: SparkSession, root: str, chunk_size: int = 700) -> Da
     return R.chunk_documents(read_table(spark, root, "pdf_pages"), chunk_size)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame that several later steps read (chunks, postings, vectors) to the shared folder."""
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _index(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Chunks and their postings, each computed once per job."""
+    chunks = _stored(chunk_documents(spark, root))
+    return chunks, _stored(R.term_postings(chunks))
+
+
 def build_retrieval_index(spark: SparkSession, root: str) -> DataFrame:
     """Term postings over all chunks with term frequency, chunk length and document frequency."""
     return R.term_postings(chunk_documents(spark, root))
@@ -34,8 +47,8 @@ def query_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 def bm25_top_k(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
     """Best 2k chunks per question by BM25."""
-    chunks = chunk_documents(spark, root)
-    return R.bm25_top_k(query_keywords(spark, root), R.term_postings(chunks), chunks, k)
+    chunks, postings = _index(spark, root)
+    return R.bm25_top_k(query_keywords(spark, root), postings, chunks, k)
 
 
 def embed_chunks(spark: SparkSession, root: str) -> DataFrame:
@@ -63,11 +76,11 @@ class RetrievalRun:
     """Chunks, questions, keyword hits and vector hits of one folder, shared by the hybrid steps."""
 
     def __init__(self, spark: SparkSession, root: str, k: int = 25):
-        self.chunks = chunk_documents(spark, root)
+        self.chunks, postings = _index(spark, root)
         self.questions = S.scan_questions(read_table(spark, root, "inbox_lines"))
         self.keywords = R.query_keywords(self.questions)
-        self.bm25 = R.bm25_top_k(self.keywords, R.term_postings(self.chunks), self.chunks, k)
-        self.vectors = R.embed_chunks(self.chunks, self.questions)
+        self.bm25 = R.bm25_top_k(self.keywords, postings, self.chunks, k)
+        self.vectors = _stored(R.embed_chunks(self.chunks, self.questions))
         self.vec_hits = R.vector_top_k(self.vectors, k)
 
 
@@ -90,9 +103,9 @@ def hybrid_retrieve(spark: SparkSession, root: str, k: int = 25, cap: int = 30,
 
 def assemble_context(spark: SparkSession, root: str, top_n: int = 6) -> DataFrame:
     """Answer context per question from its top-ranked chunks, with a preview."""
-    chunks = chunk_documents(spark, root)
+    chunks, postings = _index(spark, root)
     kw = R.query_keywords(S.scan_questions(read_table(spark, root, "inbox_lines")))
-    ranked = R.bm25_top_k(kw, R.term_postings(chunks), chunks)
+    ranked = R.bm25_top_k(kw, postings, chunks)
     return R.assemble_context(ranked, chunks, top_n)
 
 
