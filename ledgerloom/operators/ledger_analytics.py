@@ -20,15 +20,20 @@ def _clean(ledger: DataFrame) -> DataFrame:
     return ledger.filter((F.col("status") == "clean") & F.col("year").isNotNull())
 
 
-def trend_window(ledger: DataFrame) -> DataFrame:
+def monthly_credit(ledger: DataFrame) -> DataFrame:
+    """Credit per (year, month, entity, bu) over clean dated lines: the one ledger pass the trend reports need."""
+    return _clean(ledger).groupBy("year", "month", "entity", "bu").agg(money_total("credit").alias("total"))
+
+
+def trend_window(monthly: DataFrame) -> DataFrame:
     """The latest year, its partial (last) month and its complete months; one row, or none without data.
 
-    The distinct (year, month) pairs are a tiny partial aggregate of the ledger;
-    the latest year is picked with ``max`` over a struct, so nothing is collected.
+    Takes ``monthly_credit`` output (every clean dated line falls in one of its
+    groups, so its months are the ledger's months). The latest year is picked
+    with ``max`` over a struct, so nothing is collected.
     """
     per_year = (
-        _clean(ledger)
-        .select("year", "month")
+        monthly.select("year", "month")
         .distinct()
         .groupBy("year")
         .agg(F.sort_array(F.collect_list("month")).alias("months"))
@@ -46,36 +51,26 @@ def trend_window(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _filtered(ledger: DataFrame, entity: str | None, bu: str | None) -> DataFrame:
-    df = _clean(ledger)
+def monthly_totals(monthly: DataFrame, window: DataFrame, entity: str | None = None, bu: str | None = None) -> DataFrame:
+    """Credit per (year, entity, bu, month) of the trend year, limited to the given entity and unit."""
+    df = monthly
     if entity is not None:
         df = df.filter(F.col("entity") == entity)
     if bu is not None:
         df = df.filter(F.col("bu") == bu)
-    return df
-
-
-def monthly_totals(ledger: DataFrame, window: DataFrame, entity: str | None = None, bu: str | None = None) -> DataFrame:
-    """Credit per (entity, bu, month) of the trend year, a partial aggregate of the ledger."""
-    year = window.select("year")
-    return (
-        _filtered(ledger, entity, bu)
-        .join(F.broadcast(year), "year", "left_semi")
-        .groupBy("year", "entity", "bu", "month")
-        .agg(money_total("credit").alias("total"))
-    )
+    return df.join(F.broadcast(window.select("year")), "year", "left_semi")
 
 
-def monthly_pivot(ledger: DataFrame, window: DataFrame, entity: str | None = None, bu: str | None = None) -> DataFrame:
+def monthly_pivot(monthly: DataFrame, window: DataFrame, entity: str | None = None, bu: str | None = None) -> DataFrame:
     """Twelve fixed month columns m01..m12 per (entity, bu); months without lines are null."""
-    totals = monthly_totals(ledger, window, entity, bu)
+    totals = monthly_totals(monthly, window, entity, bu)
     wide = totals.groupBy("entity", "bu").pivot("month", list(range(1, 13))).agg(F.first("total"))
     return wide.select(
         "entity", "bu", *[to_total(F.col(str(m))).alias(MONTH_COLUMNS[m - 1]) for m in range(1, 13)]
     )
 
 
-def classify_trend(ledger: DataFrame, window: DataFrame, entity: str | None = None, bu: str | None = None) -> DataFrame:
+def classify_trend(monthly: DataFrame, window: DataFrame, entity: str | None = None, bu: str | None = None) -> DataFrame:
     """FLAT, DECREASING, INCREASING, MIXED or N/A per (entity, bu) over the complete months of the trend year.
 
     Missing months are skipped, not zero; zero deltas never break a trend; change
@@ -83,7 +78,7 @@ def classify_trend(ledger: DataFrame, window: DataFrame, entity: str | None = No
     when the first value is 0). An insufficient window gives no rows.
     """
     ok = window.filter(F.col("sufficient")).select("year", "complete_months")
-    totals = monthly_totals(ledger, ok, entity, bu)
+    totals = monthly_totals(monthly, ok, entity, bu)
     in_series = F.array_contains(F.col("complete_months"), F.col("month"))
     series = (
         totals.join(F.broadcast(ok), "year")

@@ -251,7 +251,8 @@ def publish_recon_reports(
     led = fin.ledger.persist(StorageLevel.MEMORY_AND_DISK)
     bank = fin.bank.persist(StorageLevel.MEMORY_AND_DISK)
     deps = fin.deposits.persist(StorageLevel.MEMORY_AND_DISK)
-    trends = A.top_trends(A.classify_trend(led, A.trend_window(led)))
+    monthly = A.monthly_credit(led)
+    trends = A.top_trends(A.classify_trend(monthly, A.trend_window(monthly)))
     reports = [
         ("core/recon_summary.csv", fin.three_way(year, month), True),
         ("core/trend_decreasing.csv", trends.filter(F.col("direction") == "DECREASING"), True),

@@ -14,33 +14,40 @@ from ledgerloom.operators import statements as S
 from ledgerloom.operators.cleaning import trimmed_upper
 from ledgerloom.plans.finance import DEFAULT_MONTH, DEFAULT_YEAR, FinanceInputs
 from ledgerloom.sources.tables import read_table
+from ledgerloom.streaming.common import state_root
 from ledgerloom.sources.writers import write_section_index
 from ledgerloom.sources.writers import write_statement_extracts as write_extracts
 
 DEFAULT_GROUP = "Group A"
 
 
+def monthly_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly credit per entity and unit over the whole ledger, checkpointed: window and series both read it."""
+    state_root(spark)
+    return A.monthly_credit(FinanceInputs(spark, root).ledger).checkpoint(eager=True)
+
+
 def trend_window(spark: SparkSession, root: str) -> DataFrame:
     """Trend year, its partial month, complete months and whether they suffice."""
-    return A.trend_window(FinanceInputs(spark, root).ledger)
+    return A.trend_window(A.monthly_credit(FinanceInputs(spark, root).ledger))
 
 
 def monthly_pivot(spark: SparkSession, root: str, entity: str | None = None, bu: str | None = None) -> DataFrame:
     """Credit per entity and unit in twelve month columns for the trend year."""
-    led = FinanceInputs(spark, root).ledger
-    return A.monthly_pivot(led, A.trend_window(led), trimmed_upper(entity), trimmed_upper(bu))
+    m = monthly_credit(spark, root)
+    return A.monthly_pivot(m, A.trend_window(m), trimmed_upper(entity), trimmed_upper(bu))
 
 
 def classify_trend(spark: SparkSession, root: str, entity: str | None = None, bu: str | None = None) -> DataFrame:
     """Month-over-month trend class per entity and unit."""
-    led = FinanceInputs(spark, root).ledger
-    return A.classify_trend(led, A.trend_window(led), trimmed_upper(entity), trimmed_upper(bu))
+    m = monthly_credit(spark, root)
+    return A.classify_trend(m, A.trend_window(m), trimmed_upper(entity), trimmed_upper(bu))
 
 
 def top_trends(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Steepest decreasing and increasing trends."""
-    led = FinanceInputs(spark, root).ledger
-    return A.top_trends(A.classify_trend(led, A.trend_window(led)), n)
+    m = monthly_credit(spark, root)
+    return A.top_trends(A.classify_trend(m, A.trend_window(m)), n)
 
 
 def flag_round_amounts(
