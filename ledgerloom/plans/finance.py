@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import cleaning as C
 from ledgerloom.operators import drilldown as D
 from ledgerloom.operators import ledger_analytics as A
+from ledgerloom.operators import layout_audit as LA
 from ledgerloom.operators import reconciliation as R
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.writers import safe_name, write_bundle, write_loaded, write_partitioned
@@ -272,3 +273,10 @@ def publish_recon_reports(
     finally:
         for df in (led, bank, deps):
             df.unpersist()
+
+
+def audit_file_layout(spark: SparkSession, root: str, layout: dict | None = None) -> DataFrame:
+    """Every fault of the column-letter layout against the export files in ``root``."""
+    pattern = "|".join(f"(?:{p})" for _, p in LA.DEFAULT_ROLES)
+    files = LA.measure_files(spark, root, pattern)
+    return LA.audit_file_layout(files, LA.roles_table(spark), LA.layout_table(spark, layout or LA.DEFAULT_LAYOUT))
