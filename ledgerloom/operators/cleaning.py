@@ -27,13 +27,17 @@ LEDGER_CONTENT = ["bu", "txn_date", "entity", "remarks", "credit", "txn_type", "
 LOOKUP_BROADCAST_ROWS = 1_000_000
 
 
-def latest_ledger_lines(raw: DataFrame) -> DataFrame:
-    """One row per line_id: the row of its latest export.
+def latest_ledger_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per line_id: the row of its latest export, limited to ``columns`` when given.
 
     Rows with the same line_id and exported_at are exact copies, so taking the
     greatest (exported_at, ...) struct is deterministic. The aggregate runs
     map-side first, so a line exported many times is combined before the shuffle.
+    Naming the columns keeps the scan to them (fields inside the struct cannot
+    be pruned after the aggregate).
     """
+    if columns is not None:
+        raw = raw.select("line_id", "exported_at", *[c for c in columns if c not in ("line_id", "exported_at")])
     rest = [c for c in raw.columns if c != "line_id"]
     ordered = ["exported_at"] + [c for c in rest if c != "exported_at"]
     return raw.groupBy("line_id").agg(F.max(F.struct(*ordered)).alias("_v")).select("line_id", "_v.*")
@@ -70,7 +74,8 @@ def clean_ledger(latest: DataFrame, allow_thousands: bool = False) -> DataFrame:
 
 def load_ledger(raw: DataFrame, allow_thousands: bool = False) -> DataFrame:
     """Latest export of every ledger line, cleaned and tagged."""
-    return clean_ledger(latest_ledger_lines(raw), allow_thousands)
+    cols = ["bu", "txn_date", "entity", "remarks", "credit", "txn_type"]
+    return clean_ledger(latest_ledger_lines(raw, cols), allow_thousands)
 
 
 def build_unit_mapping(unit_accounts: DataFrame) -> DataFrame:

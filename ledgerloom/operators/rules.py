@@ -62,7 +62,7 @@ def rule_bank_totals(rules: DataFrame, bank_raw: DataFrame) -> DataFrame:
 
 def rule_ledger_totals(rules: DataFrame, ledger_raw: DataFrame, mode: str = "with_journals") -> DataFrame:
     """cash, journal and all-type ledger totals per rule_id (only rules with a match appear)."""
-    led = latest_ledger_lines(ledger_raw)
+    led = latest_ledger_lines(ledger_raw, ["class_name", "entity", "credit", "txn_type"])
     keys = led.groupBy(_text("class_name").alias("cls"), _text("entity").alias("ent"), F.col("txn_type")).agg(
         money_total(parse_amounts("credit", allow_thousands=True)).alias("credit")
     )
