@@ -82,3 +82,97 @@ def scan_rule_lines(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, line) of headerless rule files, numbered per file from 1."""
     lines = scan_numbered_lines(spark, path)
     return lines.select("line_no", "line")
+
+
+# Excel stores dates as days since this day (the 1900 date system).
+_EXCEL_EPOCH = "1899-12-30"
+
+
+def _workbook_rows(layout: dict[str, str], date_fields: tuple[str, ...]):
+    """mapInPandas function: rows of the first worksheet of each workbook, header row skipped."""
+    import datetime as dt
+    import io
+    import re
+    import xml.etree.ElementTree as ET
+    import zipfile
+
+    import pandas as pd
+
+    idx = {name: column_index(letter) for name, letter in layout.items()}
+    epoch = dt.date.fromisoformat(_EXCEL_EPOCH)
+    ns = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+
+    def text_of(el):
+        return "".join(t.text or "" for t in el.iter() if t.tag in (f"{ns}t", "t"))
+
+    def cells(data: bytes):
+        with zipfile.ZipFile(io.BytesIO(data)) as z:
+            names = z.namelist()
+            shared = []
+            if "xl/sharedStrings.xml" in names:
+                for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter():
+                    if si.tag in (f"{ns}si", "si"):
+                        shared.append(text_of(si))
+            sheets = sorted(n for n in names if re.match(r"xl/worksheets/sheet\d+\.xml$", n))
+            if not sheets:
+                return
+            with z.open(sheets[0]) as fh:
+                for _, el in ET.iterparse(fh):
+                    if el.tag not in (f"{ns}row", "row"):
+                        continue
+                    row_no = int(el.get("r", "0"))
+                    vals = {}
+                    for c in el:
+                        ref = re.match(r"([A-Z]+)", c.get("r", ""))
+                        if not ref:
+                            continue
+                        t = c.get("t")
+                        v = c.find(f"{ns}v") if c.find(f"{ns}v") is not None else c.find("v")
+                        if t == "s" and v is not None:
+                            val = shared[int(v.text)]
+                        elif t == "inlineStr":
+                            val = text_of(c)
+                        else:
+                            val = v.text if v is not None else None
+                        vals[column_index(ref.group(1))] = (val, t)
+                    el.clear()
+                    yield row_no, vals
+
+    def render(name, cell):
+        if cell is None:
+            return None
+        val, t = cell
+        if name in date_fields and t in (None, "n") and val is not None:
+            try:
+                return (epoch + dt.timedelta(days=int(float(val)))).isoformat()
+            except ValueError:
+                return val
+        return val
+
+    def run(batches):
+        for pdf in batches:
+            out = {"path": [], "row_no": [], **{k: [] for k in idx}}
+            for path, content in zip(pdf["path"], pdf["content"]):
+                for row_no, vals in cells(bytes(content)):
+                    if row_no <= 1:
+                        continue
+                    out["path"].append(path)
+                    out["row_no"].append(row_no)
+                    for name, i in idx.items():
+                        out[name].append(render(name, vals.get(i)))
+            yield pd.DataFrame(out)
+
+    return run
+
+
+def scan_workbooks(spark: SparkSession, path: str, layout: dict[str, str], date_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Text of the ``layout`` columns (name -> letter) of every data row of the first sheet of each workbook.
+
+    Workbooks are parsed on the executors with the standard library (one
+    workbook per task); the header row is skipped, shared and inline strings
+    are resolved, and numeric cells of ``date_fields`` (serial dates) become
+    ISO dates. Cell values stay text for the cleaning jobs.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    schema = "path string, row_no int, " + ", ".join(f"{k} string" for k in layout)
+    return files.mapInPandas(_workbook_rows(layout, tuple(date_fields)), schema=schema)

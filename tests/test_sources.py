@@ -47,3 +47,44 @@ def test_csv_by_letters_and_group_json(spark, scratch_dir):
         json.dump({"Group A": ["Acme Mutual", " Beta Life "], "Group B": [], "Group C": "oops"}, fh)
     g = {r.group_name: r.members for r in FS.scan_carrier_groups(spark, js).collect()}
     assert g["Group A"] == ["Acme Mutual", " Beta Life "] and g["Group B"] == [] and g["Group C"] is None
+
+
+def _workbook(path, rows):
+    # A made-up workbook for the test: shared strings, numbers, a serial date and a short row.
+    import io
+    import zipfile
+
+    shared = []
+    xml_rows = []
+    for r, row in enumerate(rows, 1):
+        cells = []
+        for c, v in enumerate(row):
+            ref = f"{chr(65 + c)}{r}"
+            if v is None:
+                continue
+            if isinstance(v, str):
+                shared.append(v)
+                cells.append(f'<c r="{ref}" t="s"><v>{len(shared) - 1}</v></c>')
+            else:
+                cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+        xml_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    sst = "".join(f"<si><t>{s}</t></si>" for s in shared)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>{sst}</sst>")
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{''.join(xml_rows)}</sheetData></worksheet>")
+    with open(path, "wb") as fh:
+        fh.write(buf.getvalue())
+
+
+def test_workbook_rows(spark, scratch_dir):
+    _workbook(os.path.join(scratch_dir, "gl.xlsx"), [
+        ["BU", "Date", "Entity", "Credit"],
+        ["KTR", 45352, "Acme Mutual", 1234.5],
+        [" ktr ", "3/5/2024", None],
+    ])
+    got = [tuple(r) for r in FS.scan_workbooks(
+        spark, scratch_dir, {"bu": "A", "txn_date": "B", "entity": "C", "credit": "D"}, date_fields=("txn_date",)
+    ).orderBy("row_no").collect()]
+    assert [g[1:] for g in got] == [(2, "KTR", "2024-03-01", "Acme Mutual", "1234.5"), (3, " ktr ", "3/5/2024", None, None)]
