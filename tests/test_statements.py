@@ -51,3 +51,20 @@ def test_made_up_sections(spark):
     assert [g[2] for g in got if g[:2] == ("statements/a.txt", 5)] == list(range(5, 11))
     assert [g[2] for g in got if g[:2] == ("statements/a.txt", 10)] == [10]
     assert [g[2] for g in got if g[:2] == ("statements/b.txt", 4)] == [4, 5]
+
+
+def test_running_sum_across_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.operators.util import running_sum
+
+    # Made-up rows for the test: one long key spread over many range partitions and two short ones.
+    rows = [("big", i, 1 if i % 7 == 0 else 0) for i in range(1, 3001)] + [("a", 1, 1), ("a", 2, 1), ("b", 5, 0)]
+    df = spark.createDataFrame(rows, "k string, n int, v int")
+    got = {(r.k, r.n): r.s for r in running_sum(df, ["k"], "n", "v", "s", bucket=97).collect()}
+    acc = {}
+    want = {}
+    for k, n, v in sorted(rows):
+        acc[k] = acc.get(k, 0) + v
+        want[(k, n)] = acc[k]
+    assert got == want
