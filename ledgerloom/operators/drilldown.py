@@ -4,8 +4,8 @@ A question is resolved to a unit (the smallest reconciled unit code that is a
 substring of it) and a cash group (the smallest reconciled remarks sharing a
 word of over three characters with it, the originator token's own words
 aside). Word matches are an equi-join on exploded words; only the unit test
-is a substring test, against the distinct unit codes of the month (a small,
-bounded set that is broadcast). Lines are then fetched by equi-joins.
+is a substring test, against the distinct unit codes of the month, broadcast
+in pieces of bounded size. Lines are then fetched by equi-joins.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ORIGINATOR_TOKEN
-from ledgerloom.operators.util import bounded_broadcast, ordered_index
+from ledgerloom.operators.util import broadcast_chunks, ordered_index, union_all
 
 WORD = r"(?U)\p{Alnum}+"
 TOKEN_WORDS = ("ORIG", "NAME")
@@ -34,9 +34,9 @@ def resolve_questions(questions: DataFrame, two_way: DataFrame) -> DataFrame:
     """(question_id, bu, remarks) resolved from each question; either may be null."""
     up = questions.select("question_id", F.upper("question").alias("q"))
     units = two_way.select("bu").distinct()
-    by_unit = up.join(bounded_broadcast(units, UNIT_BROADCAST_ROWS), F.col("q").contains(F.upper("bu"))).groupBy(
-        "question_id"
-    ).agg(F.min("bu").alias("r_bu"))
+    cond = F.col("q").contains(F.upper("bu"))
+    hits = union_all([up.join(piece, cond) for piece in broadcast_chunks(units, UNIT_BROADCAST_ROWS, "bu")])
+    by_unit = hits.groupBy("question_id").agg(F.min("bu").alias("r_bu"))
     qwords = up.select("question_id", F.explode(F.array_distinct(F.regexp_extract_all("q", F.lit(WORD), 0))).alias("word"))
     rem = two_way.select("remarks").distinct()
     rwords = rem.select(

@@ -10,7 +10,8 @@ remarks slot is skipped).
 Both sides are first reduced to their distinct match keys with summed credit
 (a partial aggregate), and only those keys meet the broadcast rule table in a
 nested-loop ``contains`` join, so the theta join costs keys x rules, not
-lines x rules. The rule table is a small lookup, bounded before broadcasting.
+lines x rules. The rule table is broadcast in pieces of bounded size (one
+piece for any ordinary rule file), so the join never becomes a cartesian product.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import money_total, parse_amounts, to_total, trim_padding
 from ledgerloom.operators.cleaning import latest_ledger_lines
-from ledgerloom.operators.util import bounded_broadcast
+from ledgerloom.operators.util import broadcast_chunks, union_all
 
 RULE_BROADCAST_ROWS = 100_000
 FIELDS = ("account_pattern", "remarks_1", "remarks_2", "remarks_3", "bu_pattern", "carrier_pattern")
@@ -51,10 +52,8 @@ def rule_bank_totals(rules: DataFrame, bank_raw: DataFrame) -> DataFrame:
         "rule_id", F.upper("account_pattern").alias("p_acct"),
         F.posexplode(F.array(F.upper("remarks_1"), F.upper("remarks_2"), F.upper("remarks_3"))).alias("slot", "p_rem"),
     ).filter(F.col("p_rem") != "")
-    hits = keys.join(
-        bounded_broadcast(slots, RULE_BROADCAST_ROWS),
-        F.col("acct").contains(F.col("p_acct")) & F.col("rem").contains(F.col("p_rem")),
-    )
+    cond = F.col("acct").contains(F.col("p_acct")) & F.col("rem").contains(F.col("p_rem"))
+    hits = union_all([keys.join(piece, cond) for piece in broadcast_chunks(slots, RULE_BROADCAST_ROWS, "rule_id")])
     return hits.groupBy("rule_id").agg(
         *[money_total(F.when(F.col("slot") == k, F.col("credit"))).alias(f"slot{k + 1}_total") for k in range(3)]
     )
@@ -67,10 +66,8 @@ def rule_ledger_totals(rules: DataFrame, ledger_raw: DataFrame, mode: str = "wit
         money_total(parse_amounts("credit", allow_thousands=True)).alias("credit")
     )
     pats = rules.select("rule_id", F.upper("bu_pattern").alias("p_bu"), F.upper("carrier_pattern").alias("p_car"))
-    hits = keys.join(
-        bounded_broadcast(pats, RULE_BROADCAST_ROWS),
-        F.col("cls").contains(F.col("p_bu")) & F.col("ent").contains(F.col("p_car")),
-    )
+    cond = F.col("cls").contains(F.col("p_bu")) & F.col("ent").contains(F.col("p_car"))
+    hits = union_all([keys.join(piece, cond) for piece in broadcast_chunks(pats, RULE_BROADCAST_ROWS, "rule_id")])
     cash = money_total(F.when(F.col("txn_type") == "Cash Receipt", F.col("credit")))
     if mode == "with_journals":
         journal = money_total(F.when(F.col("txn_type") == "Journal", F.col("credit")))

@@ -62,3 +62,24 @@ def running_sum(df: DataFrame, keys: list[str], order: str, value: str, name: st
     offsets = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off"))
     out = local.join(offsets, [*keys, "_bucket"])
     return out.withColumn(name, F.col("_off") + F.col("_local")).drop("_bucket", "_local", "_off")
+
+
+def broadcast_chunks(df: DataFrame, max_rows: int, key: str) -> list[DataFrame]:
+    """``df`` as broadcast pieces of at most about ``max_rows`` rows each (split on a hash of ``key``).
+
+    For theta joins (substring tests) that have no shuffle form: joining each
+    broadcast piece and taking the union is exact and never falls back to a
+    cartesian product, however large the small side grows.
+    """
+    n = df.count()
+    if n <= max_rows:
+        return [F.broadcast(df)]
+    k = -(-n // max_rows)
+    return [F.broadcast(df.filter(F.pmod(F.xxhash64(F.col(key)), F.lit(k)) == i)) for i in range(k)]
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

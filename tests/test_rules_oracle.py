@@ -25,3 +25,11 @@ def test_matches_sql(spark, request, job, sql, which):
 def test_cash_only_mode(spark, sf01):
     rows = J.rule_reconcile(spark, sf01, "cash_only").collect()
     assert rows and all(r.journal_total == 0 and r.ledger_total == r.cash_total for r in rows)
+
+
+def test_rule_pieces_change_nothing(spark, sf01, monkeypatch):
+    from ledgerloom.operators import rules as M
+
+    whole = sorted(tuple(r) for r in J.rule_reconcile(spark, sf01).collect())
+    monkeypatch.setattr(M, "RULE_BROADCAST_ROWS", 7)
+    assert sorted(tuple(r) for r in J.rule_reconcile(spark, sf01).collect()) == whole
