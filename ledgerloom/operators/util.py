@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.streaming.common import state_root
+from ledgerloom.sources.checkpoints import state_root
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

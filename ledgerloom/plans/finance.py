@@ -20,7 +20,7 @@ from ledgerloom.operators import layout_audit as LA
 from ledgerloom.operators import reconciliation as R
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.writers import safe_name, write_bundle, write_loaded, write_partitioned
-from ledgerloom.streaming.common import new_job_dirs, state_root
+from ledgerloom.sources.checkpoints import new_job_dirs, state_root
 
 DEFAULT_YEAR = 2024
 DEFAULT_MONTH = 3

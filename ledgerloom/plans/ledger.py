@@ -14,7 +14,7 @@ from ledgerloom.operators import statements as S
 from ledgerloom.operators.cleaning import trimmed_upper
 from ledgerloom.plans.finance import DEFAULT_MONTH, DEFAULT_YEAR, FinanceInputs
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming.common import state_root
+from ledgerloom.sources.checkpoints import state_root
 from ledgerloom.sources.writers import write_section_index
 from ledgerloom.sources.writers import write_statement_extracts as write_extracts
 

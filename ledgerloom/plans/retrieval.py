@@ -15,7 +15,7 @@ from ledgerloom.operators import retrieval as R
 from ledgerloom.operators import statements as S
 from ledgerloom.operators import vectors as V
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming.common import state_root
+from ledgerloom.sources.checkpoints import state_root
 
 
 def chunk_documents(spark: SparkSession, root: str, chunk_size: int = 700) -> DataFrame:
