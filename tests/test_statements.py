@@ -53,9 +53,7 @@ def test_made_up_sections(spark):
     assert [g[2] for g in got if g[:2] == ("statements/b.txt", 4)] == [4, 5]
 
 
-def test_running_sum_across_many_partitions(spark):
-    from pyspark.sql import functions as F
-
+def test_running_sum_across_many_buckets(spark):
     from ledgerloom.operators.util import running_sum
 
     # Made-up rows for the test: one long key spread over many range partitions and two short ones.
