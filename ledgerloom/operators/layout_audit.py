@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.files import column_index
+from ledgerloom.workers import ship_package
 
 # Column letters of each role's fields in the export layouts.
 DEFAULT_LAYOUT = {
@@ -91,6 +92,7 @@ def measure_files(spark: SparkSession, folder: str, name_pattern: str = ".*") ->
     paths = [r["path"] for r in wanted.collect()]
     if not paths:
         return spark.createDataFrame([], "path string, kind string, width int, error string")
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     return files.mapInPandas(_measure, schema="path string, kind string, width int, error string")
 

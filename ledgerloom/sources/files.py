@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.workers import ship_package
+
 
 def column_index(letters: str) -> int:
     """0-based position of a spreadsheet column letter (A = 0, Z = 25, AA = 26)."""
@@ -173,6 +175,7 @@ def scan_workbooks(spark: SparkSession, path: str, layout: dict[str, str], date_
     are resolved, and numeric cells of ``date_fields`` (serial dates) become
     ISO dates. Cell values stay text for the cleaning jobs.
     """
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     schema = "path string, row_no int, " + ", ".join(f"{k} string" for k in layout)
     return files.mapInPandas(_workbook_rows(layout, tuple(date_fields)), schema=schema)
