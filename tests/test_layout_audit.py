@@ -23,6 +23,7 @@ def _xlsx(path, width):
 
 
 def test_faults_per_file(spark, scratch_dir):
+    # Made-up export files for the test: workbooks, CSVs, a broken workbook and a Parquet table.
     _xlsx(os.path.join(scratch_dir, "ledger_2024.xlsx"), 15)
     _xlsx(os.path.join(scratch_dir, "bank_2024.xlsx"), 10)
     with open(os.path.join(scratch_dir, "bank_extra.csv"), "w") as fh:

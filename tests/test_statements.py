@@ -56,7 +56,7 @@ def test_made_up_sections(spark):
 def test_running_sum_across_many_buckets(spark):
     from ledgerloom.operators.util import running_sum
 
-    # Made-up rows for the test: one long key spread over many range partitions and two short ones.
+    # Made-up rows for the test: one long key spread over many buckets and two short ones.
     rows = [("big", i, 1 if i % 7 == 0 else 0) for i in range(1, 3001)] + [("a", 1, 1), ("a", 2, 1), ("b", 5, 0)]
     df = spark.createDataFrame(rows, "k string, n int, v int")
     got = {(r.k, r.n): r.s for r in running_sum(df, ["k"], "n", "v", "s", bucket=97).collect()}
