@@ -189,3 +189,24 @@ SELECT r.run_id, coalesce(c.calls, 0) AS calls,
   lg.first_ts, lg.last_ts, CAST(epoch(lg.last_ts) - epoch(lg.first_ts) AS BIGINT) AS duration_s
 FROM runs r LEFT JOIN c USING (run_id) LEFT JOIN lg USING (run_id) LEFT JOIN snap s USING (run_id)
 """
+
+AGENT_PERFORMANCE_STREAM_SQL = "SELECT * FROM (" + AGENT_PERFORMANCE_SQL + ") WHERE calls > 0"
+
+RUN_STATUS_STREAM_SQL = _LOGS + f"""
+snap AS ({_latest('status')}),
+s AS (
+  SELECT run_id, CAST(json_extract(body, '$.iteration') AS INTEGER) AS iteration,
+    coalesce(CAST(json_extract(body, '$.running_agents') AS VARCHAR[]), []) AS running,
+    coalesce(CAST(json_extract(body, '$.completed_agents') AS VARCHAR[]), []) AS done,
+    lower(coalesce(json_extract_string(body, '$.last_message'), '')) AS msg
+  FROM snap
+),
+lg AS (SELECT run_id, min(ts) AS first_ts, max(ts) AS last_ts FROM log_lines GROUP BY run_id)
+SELECT s.run_id,
+  CASE WHEN contains(msg, 'error') OR contains(msg, 'failed') THEN 'error'
+       WHEN list_contains(done, 'organizer') AND len(running) = 0 THEN 'complete'
+       WHEN len(running) > 0 THEN 'running'
+       WHEN iteration > 0 THEN 'paused' ELSE 'idle' END AS status,
+  s.iteration, lg.first_ts, lg.last_ts, CAST(epoch(lg.last_ts) - epoch(lg.first_ts) AS BIGINT) AS duration_s
+FROM s LEFT JOIN lg USING (run_id)
+"""
