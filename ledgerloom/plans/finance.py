@@ -211,9 +211,11 @@ def drill_down_transactions(
     """Ledger and bank lines behind why-questions about the month's varying groups."""
     fin = FinanceInputs(spark, root)
     led, bank, _ = fin.slices(year, month)
+    # The bank slice feeds the month's groups and the three line lookups: cleaned once.
+    bank = bank.checkpoint(eager=True)
     # The month's groups feed numbering, resolution and both word tables: computed once and checkpointed.
-    two = fin.two_way(year, month).checkpoint(eager=True)
-    resolved = D.resolve_questions(D.variance_questions(two), two).checkpoint(eager=True)
+    two = R.reconcile_two_way(led.filter(F.col("entity") != ""), bank).checkpoint(eager=True)
+    resolved = D.resolve_questions(D.variance_questions(two), two)
     return D.drill_down(resolved, led, bank)
 
 
