@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.decontamination import mark_benchmark_passages
 from ledgerloom.llm.repeated_passages import remove_repeated_passages
 from ledgerloom.sources.tables import read_table
 
@@ -13,3 +14,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document that no earlier passage of 20 words covers, as counts and a digest."""
     kept = remove_repeated_passages(read_table(spark, root, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that lie in 10-word phrases of benchmark items, and which items those are."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    marked = mark_benchmark_passages(docs, read_table(spark, root, "benchmark"), window=10)
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -134,3 +134,13 @@ def covered(starts: np.ndarray, n: int, size: int) -> np.ndarray:
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket of each hash; sorted hashes have ascending buckets."""
     return ((keys >> U(32)) * U(buckets) >> U(32)).astype(np.int32)
+
+
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch with about ``max_bytes`` of text each, one row at least."""
+    _, at = text_buffer(batch.column(column))
+    lo = 0
+    while lo < batch.num_rows:
+        hi = max(lo + 1, int(np.searchsorted(at, at[lo] + max_bytes, "right")) - 1)
+        yield batch.slice(lo, hi - lo)
+        lo = hi
