@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import mark_benchmark_passages
+from ledgerloom.llm.line_runs import remove_repeated_lines
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.repeated_passages import remove_repeated_passages
 from ledgerloom.sources.tables import read_table
@@ -37,3 +38,9 @@ def byte_tokenizer() -> str:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of all documents with their place in training sequences of 1024 tokens."""
     return pack_documents(read_table(spark, root, "documents"), byte_tokenizer(), capacity=1024, end_id=2)
+
+
+def repeated_line_runs(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the runs of lines (100 characters and more) that occur earlier."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs, min_chars=100)
