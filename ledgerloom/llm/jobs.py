@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import mark_benchmark_passages
 from ledgerloom.llm.line_runs import remove_repeated_lines
+from ledgerloom.llm.near_duplicates import duplicate_classes
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.repeated_passages import remove_repeated_passages
 from ledgerloom.sources.tables import read_table
@@ -44,3 +45,8 @@ def repeated_line_runs(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the runs of lines (100 characters and more) that occur earlier."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, min_chars=100)
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near duplicates (similarity of 0.8 and more) that each document belongs to."""
+    return duplicate_classes(read_table(spark, root, "documents"), similarity=0.8).drop("row")
