@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import mark_benchmark_passages
@@ -12,6 +12,7 @@ from ledgerloom.llm.line_runs import remove_repeated_lines
 from ledgerloom.llm.near_duplicates import duplicate_classes
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.repeated_passages import remove_repeated_passages
+from ledgerloom.llm.toxicity import Lexicon, labelled_sample, learn_lexicon, score_toxicity
 from ledgerloom.sources.tables import read_table
 
 
@@ -50,3 +51,21 @@ def repeated_line_runs(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near duplicates (similarity of 0.8 and more) that each document belongs to."""
     return duplicate_classes(read_table(spark, root, "documents"), similarity=0.8).drop("row")
+
+
+def held_out(id_col: str, folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that no model learns from; documents without an id are not."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
+
+
+def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """Lexicon of the labelled documents, one fold of five left out."""
+    return learn_lexicon(labelled_sample(docs, labels.where(~held_out("doc_id", 5, 0))))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; the lexicon learns from four of five folds of the labels."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_lexicon(docs, read_table(spark, root, "labels")))
+    return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_terms")

@@ -53,7 +53,7 @@ class _Encoder:
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         known, split = self.known, [t.split(" ") for t in texts]
-        new = list({w for words in split for w in words[1:]} - known.keys())
+        new = list({w for words in split for w in words[1:]}.difference(known))
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         known.update(dict.fromkeys(new))
         known.update(zip(plain, self._ids([" " + w for w in plain])))
