@@ -6,10 +6,13 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from ledgerloom.llm.conversations import format_conversations, read_spans, read_turns
 from ledgerloom.llm.decontamination import mark_benchmark_passages
 from ledgerloom.llm.line_runs import remove_repeated_lines
 from ledgerloom.llm.near_duplicates import duplicate_classes
+from ledgerloom.llm.neighbours import nearest
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.repeated_passages import remove_repeated_passages
 from ledgerloom.llm.toxicity import Lexicon, labelled_sample, learn_lexicon, score_toxicity
@@ -69,3 +72,34 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = score_toxicity(docs, toxicity_lexicon(docs, read_table(spark, root, "labels")))
     return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_terms")
+
+
+#: A conversation whose texts hold pieces of common chat templates, appended to show that they are read back unchanged.
+TEMPLATE_TEXT = r"\### Assistant: </turn> ok"
+
+
+def turn_trees(conversations: DataFrame) -> DataFrame:
+    """Conversations as reply trees: each turn answers the one before. Turns of equal number follow role and text."""
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    return conversations.select(
+        F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("tree"), F.row_number().over(order).alias("node"),
+        "role", "text").withColumn("parent", F.when(F.col("node") > 1, F.col("node") - 1)).withColumn("score", F.lit(0.0))
+
+
+def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """All conversations in the chat template, with counts and digests of what reads back from it."""
+    rows = read_table(spark, root, "conversations").select("conv_id", "turn", "role", "text")
+    extra = spark.range(2).selectExpr("-7L", "id", "if(id = 0, 'user', 'assistant')").withColumn("text", F.lit(TEMPLATE_TEXT))
+    done = format_conversations(turn_trees(rows.union(extra)))
+    turns, learned = read_turns(F.col("conversation")), F.array_join(read_spans(F.col("conversation"), F.col("loss_spans")), "")
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return done.withColumn("turns", turns).withColumn("learned", learned).select(
+        F.expr("try_cast(tree AS bigint)").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"), F.length("conversation").cast("long").alias("formatted_chars"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th one, by inner product."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
