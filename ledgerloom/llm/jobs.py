@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from ledgerloom.llm.conversations import format_conversations, read_spans, read_turns
 from ledgerloom.llm.decontamination import mark_benchmark_passages
 from ledgerloom.llm.line_runs import remove_repeated_lines
+from ledgerloom.llm.main_text import extract_main_text
 from ledgerloom.llm.near_duplicates import duplicate_classes
 from ledgerloom.llm.neighbours import nearest
 from ledgerloom.llm.packing import pack_documents
@@ -103,3 +104,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every 20th one, by inner product."""
     vectors = read_table(spark, root, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, output="main_text").select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
