@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from ledgerloom.llm.conversations import format_conversations, read_spans, read_turns
 from ledgerloom.llm.decontamination import mark_benchmark_passages
+from ledgerloom.llm.language_model import score_texts
 from ledgerloom.llm.line_runs import remove_repeated_lines
 from ledgerloom.llm.main_text import extract_main_text
 from ledgerloom.llm.near_duplicates import duplicate_classes
@@ -111,3 +112,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
     return extract_main_text(pages, output="main_text").select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of six of seven folds of them."""
+    scored = score_texts(read_table(spark, root, "documents"), learn=~held_out("doc_id", 7, 2))
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "open_score")
