@@ -66,7 +66,7 @@ def sketches(words: Words) -> np.ndarray:
     limit[long] = (2.0 ** 64 * 32 / counts[long]).astype(U)
     rng = np.random.default_rng(7)
     for k in range(SKETCHES):
-        salt, odd = U(rng.integers(1 << 63)), U(rng.integers(1 << 63) * 2 + 1)
+        salt, odd = U(int(rng.integers(1 << 63))), U(int(rng.integers(1 << 63)) * 2 + 1)
         hashes = (runs ^ salt) * odd
         at = np.flatnonzero(hashes <= limit[text])
         few = long & (np.bincount(text[at], minlength=len(counts)) < FEATURES)
