@@ -28,16 +28,17 @@ def unescaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\\l"), F.lit("<|")), F.lit("\\b"), F.lit("\\"))
 
 
-def lifted(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """(jumps, totals): jumps[k] has the message 2^k above each one; totals the score of the path up to the root."""
-    state = stored(messages.select("tree", "node", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total")))
+def lifted(messages: DataFrame) -> list[DataFrame]:
+    """Jumps: the k-th table has the message 2^k above each one that has so many, and the scores on the way there."""
     jumps = []
-    while not (jump := state.where("up IS NOT NULL")).isEmpty():
-        jumps.append(jump.select("tree", "node", "up"))
-        above = state.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
-        state = stored(state.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")))
-    return jumps, state.select("tree", "node", "total")
+    jump = stored(messages.where("parent IS NOT NULL").select(
+        "tree", "node", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).alias("passed")))
+    while not jump.isEmpty():
+        jumps.append(jump)
+        above = jump.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("passed").alias("more"))
+        jump = stored(jump.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("passed") + F.col("more")).alias("passed")))
+    return jumps
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -45,11 +46,17 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``above`` counts from 0 at the leaf. Equal scores go to the smaller leaf.
     """
-    jumps, totals = lifted(messages)
+    jumps = lifted(messages)
     parents = messages.where("parent IS NOT NULL").select("tree", F.col("parent").alias("node")).distinct()
-    rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "node"))
-    leaves = totals.join(parents, ["tree", "node"], "left_anti").withColumn("rank", rank).where(F.col("rank") <= branches)
-    paths = leaves.select("tree", F.col("node").alias("leaf"), F.lit(0).alias("above"), "node")
+    leaves = messages.select("tree", "node").join(parents, ["tree", "node"], "left_anti").select(
+        "tree", F.col("node").alias("leaf"), "node", F.lit(0.0).alias("total"))
+    for jump in reversed(jumps):  # up to the root, a leaf takes each jump once at most
+        leaves = leaves.join(jump, ["tree", "node"], "left").select(
+            "tree", "leaf", F.coalesce("up", "node").alias("node"), (F.col("total") + F.coalesce("passed", F.lit(0.0))).alias("total"))
+    roots = messages.select("tree", "node", F.coalesce("score", F.lit(0.0)).alias("own"))
+    rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc(F.col("total") + F.col("own")), "leaf"))
+    chosen = leaves.join(roots, ["tree", "node"]).withColumn("rank", rank).where(F.col("rank") <= branches)
+    paths = stored(chosen.select("tree", "leaf", F.lit(0).alias("above"), F.col("leaf").alias("node")))
     for k in reversed(range(len(jumps))):
         here = F.struct("above", "node")
         there = F.struct((F.col("above") + 2 ** k).alias("above"), F.col("up").alias("node"))
