@@ -15,7 +15,7 @@ from ledgerloom.sources.checkpoints import state_root
 from ledgerloom.workers import ship_package
 
 #: Bytes of text that a Python task works on at a time.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def with_arrow_columns(df: DataFrame, text_col: str, fields: list[T.StructField],

@@ -162,6 +162,8 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "d
     shared = copies.select("node", F.posexplode("sketches").alias("k", "sketch"))
     groups = shared.groupBy("k", "sketch").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(shared.join(groups, ["k", "sketch"]))
+    # Only these texts can be compared; the others are not shuffled again.
+    compared = stored(texts.join(members.select(F.col("node").alias("row")).distinct(), "row").select("row", "text"))
     links, named, idle, turn = None, None, 0, 0
     while idle < 2:
         # Members still apart; a flipped order of row numbers makes another one the leader.
@@ -175,7 +177,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "d
         if named is not None:
             of_leader = named.select(F.col("node").alias("b"), F.col("component").alias("other"))
             pairs = pairs.join(of_leader, "b", "left").where(F.col("component") != F.coalesce("other", "b"))
-        more = stored(verified(pairs.where("a <> b").select("a", "b"), texts, similarity))
+        more = stored(verified(pairs.where("a <> b").select("a", "b"), compared, similarity))
         turn += 1
         if more.isEmpty():
             idle += 1

@@ -26,7 +26,7 @@ from ledgerloom.llm.words import text_slices
 from ledgerloom.workers import ship_package
 
 #: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 
 class _Encoder:
@@ -46,6 +46,20 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes | None] = {}
 
+        #: Tokens that begin with a space: between words without white space, only the first of a word does.
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it, from encoding them as one text."""
+        if not words:
+            return []
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(
+            [" " + " ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)], add_special_tokens=False)])
+        cuts = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -54,9 +68,12 @@ class _Encoder:
             self.known = {}
         known, split = self.known, [t.split(" ") for t in texts]
         new = list({w for words in split for w in words[1:]}.difference(known))
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        edged = lambda w: not w or w[0].isspace() or w[-1].isspace()
+        whole = [w for w in new if not edged(w) and len(w.split()) == 1]
+        parted = [w for w in new if not edged(w) and len(w.split()) > 1]
         known.update(dict.fromkeys(new))
-        known.update(zip(plain, self._ids([" " + w for w in plain])))
+        known.update(zip(whole, self._word_ids(whole)))
+        known.update(zip(parted, self._ids([" " + w for w in parted])))
         rest: list[bytes | None] = []
         for words in split:
             ids = [known[w] for w in words[1:]]

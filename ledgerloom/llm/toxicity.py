@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.llm.frames import SLICE_BYTES, with_arrow_columns
+from ledgerloom.llm.frames import SLICE_BYTES, stored, with_arrow_columns
 from ledgerloom.llm.words import text_slices
 from ledgerloom.workers import ship_package
 
@@ -50,7 +50,7 @@ REPORTING = frozenset("said says say called calling wrote writes quote quoted qu
 QUOTES = "\"“”„«»‘’"
 _EDGES = string.punctuation + QUOTES + "…–—¿¡"
 #: Words, and states of the automaton, that a Python worker remembers.
-KNOWN = 300_000
+KNOWN = 100_000
 
 
 def plain_word(word: str) -> str:
@@ -202,7 +202,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         n = {bool(r["toxic"]): r["count"] for r in labelled.groupBy("toxic").count().collect()}
         if len(n) < 2:
             return Lexicon()
-        evidence = word_evidence(labelled).cache()
+        evidence = stored(word_evidence(labelled))
         share = n[True] / sum(n.values())
         least = max(2.0, CERTAINTY / -math.log10(share))
         ratio = lambda toxic, clean: (toxic / PER_TEXT / n[True]) / ((clean + 0.5) / n[False])

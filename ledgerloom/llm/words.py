@@ -18,7 +18,7 @@ U = np.uint64
 _BYTE_BASE = U(0x9E3779B97F4A7C15)
 _WORD_BASE = U(0xD6E8FEB86659FD93)
 #: Bytes of text that are held as 64-bit numbers at a time.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 def separators(chars: str) -> np.ndarray:
@@ -47,7 +47,7 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     """base^0 .. base^(n-1) modulo 2^64, kept for later calls."""
     have = _powers.get(int(base))
     if have is None or len(have) < n:
-        steps = np.full(max(n, 1 << 16), base, U)
+        steps = np.full(max(n, 1 << 18), base, U)
         steps[0] = 1
         have = _powers[int(base)] = np.cumprod(steps, dtype=U)
     return have[:n]
