@@ -41,7 +41,7 @@ def group_member_keys(groups: DataFrame) -> DataFrame:
     keys = F.array_distinct(
         F.filter(F.transform(F.col("members"), lambda m: entity_key(m)), lambda k: k != "")
     )
-    return usable.select(trim_padding("group_name").alias("group_name"), F.explode(keys).alias("member_key"))
+    return usable.select(trim_padding("group_name").alias("group_name"), F.explode(keys).alias("member_key")).distinct()
 
 
 def entity_index(ledger: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def _measure(batches):
                 errors.append(None)
             except Exception as exc:
                 widths.append(None)
-                errors.append(f"{type(exc).__name__}: {exc}"[:200])
+                errors.append(f"{type(exc).__name__}: {exc}")
             kinds.append(kind)
         yield pd.DataFrame({"path": pdf["path"], "kind": kinds, "width": widths, "error": errors})
 

@@ -7,7 +7,7 @@ per (entity, unit) or per (unit, entity), never raw ledger lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -16,6 +16,17 @@ from ledgerloom.functions.columns import ORIGINATOR_TOKEN, money_total, to_total
 MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
 
 
+def percent(part: Column, whole: Column, places: int) -> Column:
+    """100 * part / whole of two amounts in cents, rounded once, half to even, to ``places``."""
+    cents = lambda c: (F.abs(c) * 100).cast("decimal(24,0)")
+    top, bottom = cents(part) * F.lit(10 ** (places + 2)).cast("decimal(6,0)"), cents(whole)
+    rest = top % bottom
+    down = ((top - rest) / bottom).cast("decimal(30,0)")
+    up = (rest * 2 > bottom) | ((rest * 2 == bottom) & (down % 2 == 1))
+    size = (down + F.when(up, 1).otherwise(0)).cast("double") / 10 ** places
+    return F.when((part < 0) != (whole < 0), -size).otherwise(size)
+
+
 def _clean(ledger: DataFrame) -> DataFrame:
     return ledger.filter((F.col("status") == "clean") & F.col("year").isNotNull())
 
@@ -101,7 +112,7 @@ def classify_trend(monthly: DataFrame, window: DataFrame, entity: str | None = N
         .otherwise("FLAT")
     )
     change = to_total(last - first)
-    pct = F.when(first == 0, F.lit(0.0)).otherwise(F.bround((last - first) / first * 100, 1).cast("double"))
+    pct = F.when(first == 0, F.lit(0.0)).otherwise(percent(last - first, first, 1))
     return series.select(
         "entity",
         "bu",
@@ -161,7 +172,7 @@ def unit_materiality(ledger: DataFrame, year: int, month: int, token: str = ORIG
     bu_total = to_total(F.sum("entity_total").over(Window.partitionBy("bu")))
     per = per.withColumn("bu_total", bu_total)
     pct = F.when(
-        F.col("bu_total") != 0, F.bround(F.col("entity_total") / F.col("bu_total") * 100, 2).cast("double")
+        F.col("bu_total") != 0, percent(F.col("entity_total"), F.col("bu_total"), 2)
     )
     return per.select("bu", "entity", "entity_total", "bu_total", pct.alias("materiality_pct"))
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.operators.util import ordered_index
+
 from ledgerloom.workers import ship_package
 
 
@@ -64,7 +66,7 @@ def scan_csv_columns(spark: SparkSession, path: str, layout: dict[str, str]) ->
     """
     width = max(column_index(v) for v in layout.values()) + 1
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    raw = spark.read.schema(schema).option("header", True).option("escape", '"').option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE").csv(path)
     return raw.select(*[F.col(f"_c{column_index(v)}").alias(k) for k, v in layout.items()])
 
 
@@ -72,18 +74,20 @@ def scan_carrier_groups(spark: SparkSession, path: str) -> DataFrame:
     """(group_name, members) from JSON files holding one object of group name to member list.
 
     A member list that is not a list of strings gives null members, which the
-    validation job reports as ``not_a_list``.
+    validation job reports as ``not_a_list``. So does a file that holds no JSON
+    object: it gives one row, named after the file.
     """
-    doc = spark.read.text(path, wholetext=True)
+    doc = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("file"))
     parsed = F.from_json("value", "map<string, string>")
-    entries = doc.select(F.explode(parsed).alias("group_name", "raw"))
+    entries = doc.select("file", parsed.isNull().alias("broken"), F.explode_outer(parsed).alias("group_name", "raw"))
+    entries = entries.filter("broken OR group_name IS NOT NULL").withColumn("group_name", F.coalesce("group_name", "file"))
     return entries.select("group_name", F.from_json("raw", "array<string>").alias("members"))
 
 
 def scan_rule_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(line_no, line) of headerless rule files, numbered per file from 1."""
-    lines = scan_numbered_lines(spark, path)
-    return lines.select("line_no", "line")
+    """(line_no, line) of headerless rule files, numbered from 1 through all files in path order."""
+    lines = scan_numbered_lines(spark, path).withColumnRenamed("line_no", "line_in_file")
+    return ordered_index(lines, ["path", "line_in_file"], "line_no").select(F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 # Excel stores dates as days since this day (the 1900 date system).

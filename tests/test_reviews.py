@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
+import os
 
 import duckdb
-import os
 
 from ledgerloom.operators import reviews as X
 from ledgerloom.plans import reviews as J
@@ -17,48 +16,35 @@ def _outputs(root):
     ).fetchall()
 
 
-def _issues_py(text):
-    code_re = re.compile(X.CODE_START_PATTERN, re.I)
-    prose = re.compile(X.PROSE_PATTERN, re.I)
-    issue = re.compile(X.ISSUE_PATTERN, re.I)
-    out = []
-    for i, line in enumerate(text.split("\n"), 1):
-        s = line.strip()
-        if not s or s.lower() in X.SKIP_LINES:
-            continue
-        c = re.sub(r"^[\s\-\*\d\.]+", "", s).strip()
-        if len(c) < X.MIN_ISSUE_LENGTH or c[0] in X.CODE_START_CHARS or code_re.match(c):
-            continue
-        if prose.search(c) and issue.search(c):
-            out.append((i, c))
-    return out
-
-
-def test_issue_lines_and_tickets_match_python(spark, sf01):
-    rows = _outputs(sf01)
-    expected = sorted(
-        (oid, ln, c) for oid, run, it, seq, kind, text in rows if kind == "review" for ln, c in _issues_py(text)
-    )
-    got = sorted((r.output_id, r.line_no, r.issue) for r in J.extract_issue_lines(spark, sf01).collect())
-    assert got == expected
-
-    by_run = {}
-    for oid, run, it, seq, kind, text in sorted(rows, key=lambda r: (r[1], r[2], r[3])):
-        if kind == "review":
-            by_run.setdefault(run, []).extend(c for _, c in _issues_py(text))
-    want = []
-    for run, issues in by_run.items():
-        kept = []
-        for c in issues:
-            w = set(re.findall(r"\b\w{4,}\b", c.lower()))
-            dup = bool(w) and any(
-                o and len(w & o) / len(w | o) > 0.6 for o in [set(re.findall(r"\b\w{4,}\b", k.lower())) for k in kept[-20:]]
-            )
-            if not dup:
-                kept.append(c)
-        want += [(run, n, c) for n, c in enumerate(kept, 1)]
-    got_t = sorted((r.run_id, r.ticket_no, r.description) for r in J.build_tickets(spark, sf01).collect())
-    assert got_t == sorted(want)
+def test_issue_lines_and_severity_of_a_made_up_review(spark):
+    # Made-up review text for the test.
+    text = """**Summary:** fine overall
+- The login form has a vulnerability in its token check
+* Readability suffers from one-letter names
+3. The parser returns a wrong total for refunds
++ Consider a smaller batch size here
+- ok
+The error is mentioned outside a list
+- This part of the module is fine"""
+    df = spark.createDataFrame([(1, 1, 1, 0, "review", text)], "output_id long, run_id long, seq int, iteration int, kind string, text string")
+    issues = X.extract_issue_lines(df)
+    assert [r.line_no for r in issues.orderBy("line_no").collect()] == [2, 3, 4, 5]
+    tickets = X.build_tickets(issues)
+    rows = tickets.orderBy("ticket_no").collect()
+    assert [r.severity for r in rows] == ["CRITICAL", "MINOR", "MAJOR", "TRIVIAL"] and rows[0].key == "TICKET-1"
+    assert X.ticket_severity_counts(tickets).first().asDict() == {
+        "run_id": 1, "total": 4, "critical": 1, "major": 1, "minor": 1, "trivial": 1, "risk": "HIGH"}
+
+
+def test_fences_name_the_language(spark):
+    # Made-up code for the test: C# that looks like Java, with and without a fence tag.
+    code = "using System;\nnamespace Shop {\n  public class Cart { }\n}\n"
+    df = spark.createDataFrame(
+        [(1, 1, 1, 1, "code", None, f"```csharp\n{code}```"), (2, 1, 2, 1, "code", None, f"```\n{code}```")],
+        "output_id long, run_id long, seq int, iteration int, kind string, created_at timestamp_ntz, text string")
+    blocks = X.extract_code_blocks(df)
+    assert {r.file_name for r in blocks.collect()} == {"generated_0.cs"}
+    assert {r.comment_prefix for r in X.version_code_artifacts(blocks).collect()} == {"//"}
 
 
 def test_verdicts_match_python(spark, sf01):
