@@ -129,3 +129,8 @@ def build_or_load_index(spark: SparkSession, root: str, index_dir: str, rebuild:
             F.count(F.lit(1)).alias("n_chunks"), F.avg(F.size(R.tokenize("text"))).alias("avg_len")
         ).write.mode("overwrite").parquet(os.path.join(index_dir, "stats"))
     return {n: spark.read.parquet(os.path.join(index_dir, n)) for n in names}
+
+
+def question_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds to answer each question of every retrieval run, beside the run's mean."""
+    return R.question_latency_report(read_table(spark, root, "question_results").distinct())

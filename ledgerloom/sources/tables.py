@@ -51,6 +51,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("call_id", L), ("run_id", L), ("seq", I), ("agent", S), ("started_at", TS),
         ("logged_at", TS), ("duration_s", D), ("success", B), ("issues_found", I), ("error", S),
     ),
+    "question_results": _schema(("run_id", L), ("query_id", I), ("question", S), ("answer", S), ("latency_s", D)),
     "run_files": _schema(("run_id", L), ("path", S), ("modified_at", TS), ("body", S)),
     "embeddings": _schema(("vec_id", L), ("embedding", T.ArrayType(T.FloatType(), True)), ("label", I)),
 }
