@@ -7,22 +7,27 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import stored
 
+#: Links of a task, and tasks of a pass at least.
+TASK_LINKS, LEAST_TASKS = 100_000, 16
+
 
 def components(links: DataFrame) -> DataFrame:
-    """(node, component) for the nodes of ``links`` (long columns a, b); a component is named by its smallest node.
+    """(node, component) for the nodes of ``links`` (long columns a, b; a stored table); a component is named by its smallest node.
 
     Each pass takes the smallest name among neighbours and then the name of
     that name, so chains shorten by half or more. A pass is stored, which keeps
-    plans short and survives lost executors.
+    plans short and survives lost executors. Links are few beside the corpus, so
+    the number of tasks follows theirs, not the session's shuffle partitions.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
-    names = stored(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("component")))
+    tasks = max(LEAST_TASKS, links.count() // TASK_LINKS)
+    both = links.select("a", "b").union(links.select("b", "a"))
+    names = stored(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("component")).coalesce(tasks))
     while True:
         near = (both.join(names, both["b"] == names["node"]).groupBy("a").agg(F.min("component").alias("near")))
         nearer = names.join(near, names["node"] == near["a"]).select(
             "node", F.col("component").alias("was"), F.least("component", "near").alias("next"))
         jump = names.select(F.col("node").alias("next"), F.col("component").alias("jump"))
-        passed = stored(nearer.join(jump, "next").select("node", "was", F.least("next", "jump").alias("component")))
+        passed = stored(nearer.join(jump, "next").select("node", "was", F.least("next", "jump").alias("component")).coalesce(tasks))
         names = passed.drop("was")
         if passed.where("component <> was").isEmpty():
             return names

@@ -8,8 +8,9 @@ texts decides.
 
 Texts with equal words are grouped before anything else and count as one.
 Candidates are never paired all with all: in each round every group that shares
-a sketch compares its members with one leader, rounds choose other leaders, and
-members already joined drop out. Rounds end when two in a row find no link.
+a sketch compares its members with a leader (later rounds with several), rounds
+choose other leaders, and a group drops out once its members are all joined or
+a round with several leaders joins none of them.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ RUN = 5
 #: Features of a sketch, and sketches of a document. At a similarity of 0.8 two
 #: documents share a sketch with probability 0.8^3, so all 16 differ for one pair in 90,000.
 FEATURES, SKETCHES = 3, 16
+#: Leaders of a group in all rounds but the first, which joins most members.
+LEADERS = 3
 
 
 def labelled_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -128,20 +131,34 @@ def sketched(docs: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (rows a and b) whose texts align with at least ``similarity``."""
+    """Components ``from`` and ``to`` of those ``pairs`` (rows a and b) whose texts align with at least ``similarity``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "text_a", SLICE_BYTES // 4):
                 sides = []
-                for name in ("text_a", "text_b"):
-                    text, runs = labelled_runs(Words(rows.column(name), SPACED))
-                    sides.append(np.split(runs, np.searchsorted(text, np.arange(1, rows.num_rows))))
+                for name in ("a", "b"):
+                    # A leader stands in many pairs; its words are read once.
+                    _, at, which = np.unique(rows.column(name).to_numpy(), return_index=True, return_inverse=True)
+                    text, runs = labelled_runs(Words(rows.column(f"text_{name}").take(pa.array(at)), SPACED))
+                    parts = np.split(runs, np.searchsorted(text, np.arange(1, len(at))))
+                    sides.append([parts[i] for i in which])
                 keep = [aligned_similarity(a, b, similarity) >= similarity for a, b in zip(*sides)]
-                yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                yield rows.select(["from", "to"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda name: docs.select(F.col("row").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "from", "to", "text_a", "text_b")
+            .mapInArrow(run, "from long, to long"))
+
+
+def with_leaders(members: DataFrame, turn: int) -> DataFrame:
+    """Members of groups that the last round changed and that are not one component, with this round's ``leaders``."""
+    # A flipped order of row numbers makes other members the leaders.
+    salts = [(n * 0x5DEECE66D1234567) & ((1 << 40) - 1) for n in ([0] if turn == 0 else range(turn * LEADERS, (turn + 1) * LEADERS))]
+    leaders = (F.min(F.struct(F.col("node").bitwiseXOR(F.lit(salt)).alias("order"), "node", "component")) for salt in salts)
+    groups = members.groupBy("k", "sketch").agg(
+        F.array(*leaders).alias("leaders"), F.min("component").alias("lo"), F.max("component").alias("hi"), F.max("changed").alias("open"))
+    return members.drop("changed").join(groups.where("open AND lo < hi").drop("open", "lo", "hi"), ["k", "sketch"])
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -159,33 +176,27 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "d
         "row", F.monotonically_increasing_id())
     found = stored(sketched(texts))
     copies = stored(found.groupBy("copy", "n_words").agg(F.min("row").alias("node"), F.first("sketches").alias("sketches")))
-    shared = copies.select("node", F.posexplode("sketches").alias("k", "sketch"))
-    groups = shared.groupBy("k", "sketch").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(shared.join(groups, ["k", "sketch"]))
+    shared = copies.select("node", F.col("node").alias("component"), F.lit(True).alias("changed"),
+                           F.posexplode("sketches").alias("k", "sketch"))
+    members = stored(with_leaders(shared, 0))
     # Only these texts can be compared; the others are not shuffled again.
     compared = stored(texts.join(members.select(F.col("node").alias("row")).distinct(), "row").select("row", "text"))
-    links, named, idle, turn = None, None, 0, 0
-    while idle < 2:
-        # Members still apart; a flipped order of row numbers makes another one the leader.
-        salt = F.lit((turn * 0x5DEECE66D1234567) & ((1 << 40) - 1))
-        now = members.withColumn("component", F.col("node")) if named is None else members.join(
-            named, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        lead = now.groupBy("k", "sketch").agg(
-            F.min(F.col("node").bitwiseXOR(salt)).alias("lead"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-        lead = lead.where("lo < hi").select("k", "sketch", F.col("lead").bitwiseXOR(salt).alias("b"))
-        pairs = now.join(lead, ["k", "sketch"]).select(F.col("node").alias("a"), "b", "component").distinct()
-        if named is not None:
-            of_leader = named.select(F.col("node").alias("b"), F.col("component").alias("other"))
-            pairs = pairs.join(of_leader, "b", "left").where(F.col("component") != F.coalesce("other", "b"))
-        more = stored(verified(pairs.where("a <> b").select("a", "b"), compared, similarity))
+    classes, turn = copies.select("copy", "n_words", "node"), 0
+    while True:
+        pairs = members.select("node", "component", F.explode("leaders").alias("leader")).where("component <> leader.component")
+        pairs = pairs.selectExpr("node AS a", "leader.node AS b", "component AS `from`", "leader.component AS `to`").distinct()
+        links = stored(verified(pairs, compared, similarity))
+        linked = not links.isEmpty()
+        if turn > 0 and not linked:
+            break
+        members = members.drop("leaders").withColumn("changed", F.lit(turn == 0))
+        if linked:
+            joined = components(links.toDF("a", "b")).toDF("was", "now").where("was <> now")
+            members = members.join(joined, members["component"] == joined["was"], "left").withColumn(
+                "component", F.coalesce("now", "component")).withColumn("changed", F.col("changed") | F.col("now").isNotNull()).drop("was", "now")
+            classes = classes.join(joined, classes["node"] == joined["was"], "left").withColumn("node", F.coalesce("now", "node")).drop("was", "now")
         turn += 1
-        if more.isEmpty():
-            idle += 1
-            continue
-        idle, links = 0, more if links is None else links.union(more)
-        named = components(links)
-    classes = copies.select("copy", "n_words", "node") if named is None else copies.select("copy", "n_words", "node").join(
-        named, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
+        members = stored(with_leaders(members, turn))
     rows = found.select("row", "id", "copy", "n_words").join(classes, ["copy", "n_words"])
     order = F.struct(F.col("id").isNull().alias("none"), "id", "row")
     first = rows.groupBy("node").agg(F.min(order).alias("least"))
