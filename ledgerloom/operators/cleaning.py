@@ -192,9 +192,8 @@ def mapping_coverage(bank: DataFrame) -> DataFrame:
 
 def ledger_corrections(raw: DataFrame) -> DataFrame:
     """Lines exported again with changed values: first and latest raw version side by side."""
-    versions = raw.dropDuplicates()
     content = F.struct(*[F.col(c) for c in LEDGER_CONTENT])
-    agg = versions.groupBy("line_id").agg(
+    agg = raw.groupBy("line_id").agg(
         F.count_distinct("exported_at").cast("int").alias("n_versions"),
         F.count_distinct(F.to_json(content)).alias("_n_contents"),
         F.min(F.struct("exported_at", "bu", "credit")).alias("_first"),

@@ -42,7 +42,9 @@ def resolve_questions(questions: DataFrame, two_way: DataFrame) -> DataFrame:
     rwords = rem.select(
         "remarks", F.explode(F.array_distinct(F.regexp_extract_all(F.upper("remarks"), F.lit(WORD), 0))).alias("word")
     ).filter((F.length("word") > 3) & ~F.col("word").isin(list(TOKEN_WORDS)))
-    by_rem = qwords.join(rwords, "word").groupBy("question_id").agg(F.min("remarks").alias("r_rem"))
+    # The smallest remarks of each word are enough, and a common word meets one row instead of all its remarks.
+    first = rwords.groupBy("word").agg(F.min("remarks").alias("remarks"))
+    by_rem = qwords.join(first, "word").groupBy("question_id").agg(F.min("remarks").alias("r_rem"))
     return (
         questions.select("question_id")
         .join(by_unit, "question_id", "left")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerloom.functions.columns import ORIGINATOR_TOKEN, money_total, to_total
+from ledgerloom.sources.checkpoints import state_root
 
 PERIOD = ("year", "month")
 GROUP = ("entity", "bu", "remarks")
@@ -47,14 +48,14 @@ def scope_rows(
 class ScopedLedger:
     """Ledger totals per (period, entity, bu, remarks) and the entity scoping sets.
 
-    The totals feed the ledger side and both scoping sets; callers pass a
-    materialized (checkpointed) ledger slice so that the three uses re-read it
-    instead of re-cleaning the ledger.
+    The totals feed the ledger side and both scoping sets, so they are
+    checkpointed: ledger lines are cleaned and aggregated once.
     """
 
     def __init__(self, ledger_scoped: DataFrame):
         keys = [*PERIOD, *GROUP]
-        self.totals = ledger_scoped.groupBy(*keys).agg(money_total("credit").alias("ledger_total"))
+        state_root(ledger_scoped.sparkSession)
+        self.totals = ledger_scoped.groupBy(*keys).agg(money_total("credit").alias("ledger_total")).checkpoint(eager=True)
         self.entity_remarks = self.totals.select(*PERIOD, "entity", "remarks").distinct()
         self.entity_units = self.totals.select(*PERIOD, "entity", "bu").distinct()
 

@@ -66,17 +66,11 @@ class FinanceInputs:
     def slices(self, year: int | None, month: int | None):
         """Clean, token-bearing ledger, bank and deposit rows of one month (all months when None).
 
-        The ledger slice feeds the ledger totals and both entity scoping sets,
-        so it is checkpointed to the session's shared checkpoint folder: the
-        ledger exports are scanned and cleaned once per job and lineage starts
-        at the checkpoint. Bank and deposit slices are read once per report and
-        stay lazy, so their scans run concurrently in the report's own plan.
+        All three stay lazy: a reconciliation reads each slice once.
         """
         key = ("slices", year, month)
         if key not in self._cache:
-            state_root(self.spark)
-            led = R.scope_rows(self.ledger, year, month).checkpoint(eager=True)
-            self._cache[key] = (led, R.scope_rows(self.bank, year, month), R.scope_rows(self.deposits, year, month))
+            self._cache[key] = tuple(R.scope_rows(df, year, month) for df in (self.ledger, self.bank, self.deposits))
         return self._cache[key]
 
     def scoped(self, year: int | None, month: int | None, entities: DataFrame | None = None):
@@ -211,8 +205,9 @@ def drill_down_transactions(
     """Ledger and bank lines behind why-questions about the month's varying groups."""
     fin = FinanceInputs(spark, root)
     led, bank, _ = fin.slices(year, month)
-    # The bank slice feeds the month's groups and the three line lookups: cleaned once.
-    bank = bank.checkpoint(eager=True)
+    # Both slices feed the month's groups and the three line lookups: cleaned once.
+    state_root(spark)
+    led, bank = led.checkpoint(eager=True), bank.checkpoint(eager=True)
     # The month's groups feed numbering, resolution and both word tables: computed once and checkpointed.
     two = R.reconcile_two_way(led.filter(F.col("entity") != ""), bank).checkpoint(eager=True)
     resolved = D.resolve_questions(D.variance_questions(two), two)
@@ -257,11 +252,11 @@ def publish_recon_reports(
     monthly = A.monthly_credit(led)
     trends = A.top_trends(A.classify_trend(monthly, A.trend_window(monthly)))
     reports = [
-        ("core/recon_summary.csv", fin.three_way(year, month), True),
+        ("core/recon_summary.csv", fin.three_way(year, month), False),
         ("core/trend_decreasing.csv", trends.filter(F.col("direction") == "DECREASING"), True),
         ("core/trend_increasing.csv", trends.filter(F.col("direction") == "INCREASING"), True),
-        ("core/round_amounts.csv", A.flag_round_amounts(led, year, month), True),
-        ("core/bu_materiality.csv", A.unit_materiality(led, year, month), True),
+        ("core/round_amounts.csv", A.flag_round_amounts(led, year, month), False),
+        ("core/bu_materiality.csv", A.unit_materiality(led, year, month), False),
     ]
     for source, df, statuses in (
         ("ledger", led, ("rejected",)),

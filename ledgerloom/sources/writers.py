@@ -23,9 +23,12 @@ def safe_name(name: str) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Parquet partitioned by ``by``; only the partitions present in ``df`` are replaced."""
+    """Parquet partitioned by ``by``; only the partitions present in ``df`` are replaced.
+
+    Rows are gathered by ``by``, but a large partition is written by several tasks.
+    """
     (
-        df.repartition(*by)
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
@@ -96,5 +99,5 @@ def write_statement_extracts(section_lines: DataFrame, out_dir: str, separator:
 
 
 def write_section_index(sections: DataFrame, path: str) -> None:
-    """The section index as a headed CSV ordered by path and header line."""
-    write_csv(sections.orderBy("path", "header_line"), path)
+    """The section index as a headed CSV ordered by path and header line, across part files in name order."""
+    write_csv(sections.orderBy("path", "header_line"), path, single_file=False)
