@@ -7,10 +7,11 @@ order. Documents that share a sketch are candidates; an alignment of the two
 texts decides.
 
 Texts with equal words are grouped before anything else and count as one.
-Candidates are never paired all with all: in each round every group that shares
-a sketch compares its members with a leader (later rounds with several), rounds
-choose other leaders, and a group drops out once its members are all joined or
-a round with several leaders joins none of them.
+Every group that shares a sketch first compares its members with one leader,
+which joins most near copies. Then all members of a group that are still apart
+are compared with each other, so no similar pair of a group is missed. Large
+groups are cut into blocks, each pair of blocks is a piece of work of its own,
+and counts of common features leave few pairs to align.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.blocks import per_block
 from ledgerloom.llm.components import components
 from ledgerloom.llm.frames import SLICE_BYTES, free_name, stored
 from ledgerloom.llm.words import SPACED, Words, mixed, text_slices
@@ -34,8 +36,10 @@ RUN = 5
 #: Features of a sketch, and sketches of a document. At a similarity of 0.8 two
 #: documents share a sketch with probability 0.8^3, so all 16 differ for one pair in 90,000.
 FEATURES, SKETCHES = 3, 16
-#: Leaders of a group in all rounds but the first, which joins most members.
-LEADERS = 3
+#: Texts and words of a block of a group, about. Two blocks are in memory at once.
+BLOCK_TEXTS, BLOCK_WORDS = 512, 1 << 20
+#: Features in more texts than this are counted by a matrix product, others pair by pair.
+FEW, COLUMNS = 32, 4096
 
 
 def labelled_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -151,14 +155,89 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
             .mapInArrow(run, "from long, to long"))
 
 
-def with_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Members of groups that the last round changed and that are not one component, with this round's ``leaders``."""
-    # A flipped order of row numbers makes other members the leaders.
-    salts = [(n * 0x5DEECE66D1234567) & ((1 << 40) - 1) for n in ([0] if turn == 0 else range(turn * LEADERS, (turn + 1) * LEADERS))]
-    leaders = (F.min(F.struct(F.col("node").bitwiseXOR(F.lit(salt)).alias("order"), "node", "component")) for salt in salts)
+def common_features(parts: list[np.ndarray], cut: int) -> np.ndarray:
+    """Features that texts i < j have in common, at [i, j]; with a ``cut``, only for i < cut <= j."""
+    n = len(parts)
+    text = np.repeat(np.arange(n), [len(p) for p in parts])
+    _, feature, each = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    order = np.argsort(feature, kind="stable")
+    text, feature = text[order], feature[order]
+    few = (each[feature] > 1) & (each[feature] <= FEW)
+    a, b, total = text[few], feature[few], np.zeros(n * n, np.int64)
+    for lag in range(1, FEW):
+        at = np.flatnonzero(b[lag:] == b[:-lag])
+        if not len(at):
+            break
+        total += np.bincount(a[at] * n + a[at + lag], minlength=n * n)
+    total = total.reshape(n, n)
+    many = np.flatnonzero(each > FEW)
+    text, feature = text[each[feature] > FEW], feature[each[feature] > FEW]
+    for lo in range(0, len(many), COLUMNS):
+        columns = many[lo:lo + COLUMNS]
+        one, end = np.searchsorted(feature, [columns[0], columns[-1] + 1])
+        has = np.zeros((n, len(columns)), np.float32)
+        has[text[one:end], np.searchsorted(columns, feature[one:end])] = 1
+        total[:cut or n, cut:] += (has[:cut or n] @ has[cut:].T).astype(np.int64)
+    return total
+
+
+def linked(parts: list[np.ndarray], component: np.ndarray, cut: int, least: float) -> list[tuple[int, int]]:
+    """Links between components that join all texts aligned with at least ``least``; with a ``cut``, across it only."""
+    size = np.array([len(p) for p in parts])
+    enough = common_features(parts, cut) * (1 + least) >= least * (size[:, None] + size) - 1e-6
+    enough &= component[:, None] != component
+    i, j = np.nonzero(np.triu(enough, 1))
+    across = (i < cut) & (j >= cut) if cut else np.ones(len(i), bool)
+    names, out = {}, []
+
+    def name(c: int) -> int:
+        while c in names:
+            c = names[c]
+        return c
+
+    for a, b in zip(i[across].tolist(), j[across].tolist()):
+        x, y = name(int(component[a])), name(int(component[b]))
+        if x != y and aligned_similarity(parts[a], parts[b], least) >= least:
+            names[max(x, y)] = min(x, y)
+            out.append((x, y))
+    return out
+
+
+def compared_groups(members: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Components ``from`` and ``to`` of similar texts, from all pairs of each group's members that are not one component."""
+
+    def run(block: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = rows.sort_by("side")
+        text, runs = labelled_runs(Words(rows.column("text"), SPACED))
+        parts = np.split(runs, np.searchsorted(text, np.arange(1, rows.num_rows)))
+        cut = int(np.searchsorted(rows.column("side").to_numpy(), 1))  # a block with itself has only side 1
+        links = linked(parts, rows.column("component").to_numpy(), cut, similarity)
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["from", "to"])
+
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS))
+    # Many groups have the same members under several sketches; those are compared once.
     groups = members.groupBy("k", "sketch").agg(
-        F.array(*leaders).alias("leaders"), F.min("component").alias("lo"), F.max("component").alias("hi"), F.max("changed").alias("open"))
-    return members.drop("changed").join(groups.where("open AND lo < hi").drop("open", "lo", "hi"), ["k", "sketch"])
+        F.bit_xor(F.xxhash64("node")).alias("same"), F.count("*").alias("n"), blocks.alias("blocks"),
+        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").drop("lo", "hi")
+    apart = members.join(groups, ["k", "sketch"]).select("same", "n", "blocks", "node", "component").distinct()
+    mine = apart.withColumn("mine", F.pmod(F.xxhash64("node", F.lit(1)), "blocks"))
+    pieces = mine.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        F.xxhash64("same", "n", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"),
+        F.when(F.col("mine") < F.col("other"), 0).otherwise(1).alias("side"), "node", "component")
+    texts = pieces.join(docs, pieces["node"] == docs["row"]).select("block", "side", "component", "text")
+    return per_block(texts.repartition("block").sortWithinPartitions("block"), run, "from long, to long")
+
+
+def with_leader(members: DataFrame) -> DataFrame:
+    """Members of groups of two texts and more, with their group's ``leader``."""
+    groups = members.groupBy("k", "sketch").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    return members.join(groups.where("leader < last").drop("last"), ["k", "sketch"])
+
+
+def renamed(df: DataFrame, column: str, links: DataFrame) -> DataFrame:
+    """``df`` with the components in ``column`` joined by ``links`` (a stored table)."""
+    joined = components(links.toDF("a", "b")).toDF("was", "now").where("was <> now")
+    return df.join(joined, df[column] == joined["was"], "left").withColumn(column, F.coalesce("now", column)).drop("was", "now")
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,27 +255,15 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "d
         "row", F.monotonically_increasing_id())
     found = stored(sketched(texts))
     copies = stored(found.groupBy("copy", "n_words").agg(F.min("row").alias("node"), F.first("sketches").alias("sketches")))
-    shared = copies.select("node", F.col("node").alias("component"), F.lit(True).alias("changed"),
-                           F.posexplode("sketches").alias("k", "sketch"))
-    members = stored(with_leaders(shared, 0))
+    members = stored(with_leader(copies.select("node", "n_words", F.posexplode("sketches").alias("k", "sketch"))))
     # Only these texts can be compared; the others are not shuffled again.
     compared = stored(texts.join(members.select(F.col("node").alias("row")).distinct(), "row").select("row", "text"))
-    classes, turn = copies.select("copy", "n_words", "node"), 0
-    while True:
-        pairs = members.select("node", "component", F.explode("leaders").alias("leader")).where("component <> leader.component")
-        pairs = pairs.selectExpr("node AS a", "leader.node AS b", "component AS `from`", "leader.component AS `to`").distinct()
-        links = stored(verified(pairs, compared, similarity))
-        linked = not links.isEmpty()
-        if turn > 0 and not linked:
-            break
-        members = members.drop("leaders").withColumn("changed", F.lit(turn == 0))
-        if linked:
-            joined = components(links.toDF("a", "b")).toDF("was", "now").where("was <> now")
-            members = members.join(joined, members["component"] == joined["was"], "left").withColumn(
-                "component", F.coalesce("now", "component")).withColumn("changed", F.col("changed") | F.col("now").isNotNull()).drop("was", "now")
-            classes = classes.join(joined, classes["node"] == joined["was"], "left").withColumn("node", F.coalesce("now", "node")).drop("was", "now")
-        turn += 1
-        members = stored(with_leaders(members, turn))
+    pairs = members.where("node <> leader").select(
+        F.col("node").alias("a"), F.col("leader").alias("b"), F.col("node").alias("from"), F.col("leader").alias("to")).distinct()
+    near = stored(verified(pairs, compared, similarity))
+    members = stored(renamed(members.drop("leader").withColumn("component", F.col("node")), "component", near))
+    rest = stored(compared_groups(members, compared, similarity))
+    classes = renamed(renamed(copies.select("copy", "n_words", "node"), "node", near), "node", rest)
     rows = found.select("row", "id", "copy", "n_words").join(classes, ["copy", "n_words"])
     order = F.struct(F.col("id").isNull().alias("none"), "id", "row")
     first = rows.groupBy("node").agg(F.min(order).alias("least"))
