@@ -206,8 +206,9 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         share = n[True] / sum(n.values())
         least = max(2.0, CERTAINTY / -math.log10(share))
         ratio = lambda toxic, clean: (toxic / PER_TEXT / n[True]) / ((clean + 0.5) / n[False])
-        begin = evidence.where(F.length("word") >= MIN_STEM).select(
-            F.explode(F.expr(f"transform(sequence({MIN_STEM}, length(word) + 1), n -> left(word || '{END}', n))")).alias("stem"), "toxic", "clean")
+        # Beginnings have a least length; whole words count whatever theirs.
+        begin = evidence.select(F.explode(F.expr(
+            f"transform(sequence(least({MIN_STEM}, length(word) + 1), length(word) + 1), n -> left(word || '{END}', n))")).alias("stem"), "toxic", "clean")
         stems = begin.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(
             (F.col("toxic") >= least) & (ratio(F.col("toxic"), F.col("clean")) >= LEAST_RATIO)).collect()
         followed = Counter(r["stem"][:-1] for r in stems)
