@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerloom.llm.alignment import align_tokens, with_link_counts
 from ledgerloom.llm.conversations import format_conversations, read_spans, read_turns
 from ledgerloom.llm.decontamination import mark_benchmark_passages
+from ledgerloom.llm.hard_negatives import mine_hard_negatives
 from ledgerloom.llm.language_model import score_texts
 from ledgerloom.llm.line_runs import remove_repeated_lines
 from ledgerloom.llm.main_text import extract_main_text
@@ -17,7 +19,9 @@ from ledgerloom.llm.near_duplicates import duplicate_classes
 from ledgerloom.llm.neighbours import nearest
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.repeated_passages import remove_repeated_passages
+from ledgerloom.llm.token_files import read_tokens, write_tokens
 from ledgerloom.llm.toxicity import Lexicon, labelled_sample, learn_lexicon, score_toxicity
+from ledgerloom.sources.checkpoints import new_job_dirs
 from ledgerloom.sources.tables import read_table
 
 
@@ -118,3 +122,33 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of six of seven folds of them."""
     scored = score_texts(read_table(spark, root, "documents"), learn=~held_out("doc_id", 7, 2))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "open_score")
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from compressed token files."""
+    path = new_job_dirs(spark, "tokens")[1]
+    write_tokens(read_table(spark, root, "documents"), path, byte_tokenizer(), end_id=2)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, as counts and a digest."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_table(spark, root, "documents"), byte_tokenizer(), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Negatives of every 100th vector with 80 to 100 percent of a positive's score, on components in 256ths.
+
+    Every seventh vector is given the next label, which makes some near vectors differ in label.
+    """
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.expr("CASE WHEN forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) "
+               "THEN transform(embedding, x -> floor(256 * double(x))) END").alias("embedding"))
+    found = mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=5, low=80, high=100)
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", F.col("positive_score").cast("long").alias("positive_score"),
+                        F.col("negative_score").cast("long").alias("negative_score"))
