@@ -11,7 +11,6 @@ Pieces are then numbered within their length and take the plan's places.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -22,70 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerloom.llm.frames import SLICE_BYTES, stored
+from ledgerloom.llm.tokens import ByteTokenizer, kept_by_worker, spread
 from ledgerloom.llm.words import text_slices
 from ledgerloom.workers import ship_package
 
-#: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 200_000
-
-
-class _Encoder:
-    """Ids of whole texts as little-endian 32-bit bytes.
-
-    A byte-level tokenizer never joins a word with the single space after it,
-    so a text's ids are those of its space-separated words, each with the space
-    before it. Where a space meets other white space, which may form tokens with
-    it, the text is encoded whole.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
-
-        #: Tokens that begin with a space: between words without white space, only the first of a word does.
-        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it, from encoding them as one text."""
-        if not words:
-            return []
-        ids = np.concatenate([np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(
-            [" " + " ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)], add_special_tokens=False)])
-        cuts = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        known, split = self.known, [t.split(" ") for t in texts]
-        new = list({w for words in split for w in words[1:]}.difference(known))
-        edged = lambda w: not w or w[0].isspace() or w[-1].isspace()
-        whole = [w for w in new if not edged(w) and len(w.split()) == 1]
-        parted = [w for w in new if not edged(w) and len(w.split()) > 1]
-        known.update(dict.fromkeys(new))
-        known.update(zip(whole, self._word_ids(whole)))
-        known.update(zip(parted, self._ids([" " + w for w in parted])))
-        rest: list[bytes | None] = []
-        for words in split:
-            ids = [known[w] for w in words[1:]]
-            rest.append(None if None in ids or words[0][-1:].isspace() else b"".join(ids))
-        first = self._ids([t if ids is None else words[0] for t, words, ids in zip(texts, split, rest)])
-        return [a + (b or b"") for a, b in zip(first, rest)]
-
-
-#: One encoder for each tokenizer file, kept between the tasks of a Python worker.
-_encoders: dict[str, _Encoder] = {}
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_col: str = "doc_id",
                  text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Pieces of each document: ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
@@ -94,33 +33,26 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
     ship_package(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_path not in _encoders:
-            _encoders[tokenizer_path] = _Encoder(tokenizer_path)
-        encode = _encoders[tokenizer_path]
+        encode = kept_by_worker(ByteTokenizer, tokenizer_path)
         for batch in batches:
-            for rows in text_slices(batch, text_col, SLICE_BYTES // 4):
-                doc, piece, start, length, crc, ids = [], [], [], [], [], []
-                for i, tokens in enumerate(encode([t or "" for t in rows.column(text_col).to_pylist()])):
-                    tokens += end
-                    n = len(tokens) // 4
-                    cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                        part = tokens[4 * a:4 * b]
-                        doc.append(i)
-                        piece.append(k)
-                        start.append(a)
-                        length.append(b - a)
-                        crc.append(zlib.crc32(part))
-                        ids.append(part if with_ids else None)
-                made = {id_col: rows.column(id_col).take(pa.array(doc, pa.int64())), "piece": pa.array(piece, pa.int32()),
-                        "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
-                        "ids_crc32": pa.array(crc, pa.int64())}
+            for rows in text_slices(batch, text_col, SLICE_BYTES):
+                ids, counts = encode(rows.column(text_col))
+                ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
+                pieces = -(-counts // capacity)
+                doc = np.repeat(np.arange(len(counts)), pieces)
+                piece = spread(np.zeros(len(counts), np.int64), pieces)
+                # All pieces but a document's first are full.
+                end = counts[doc] - (pieces[doc] - 1 - piece) * capacity
+                start = np.where(piece > 0, end - capacity, 0)
+                before = (np.cumsum(counts) - counts)[doc]
+                crc = [zlib.crc32(ids[a:b]) for a, b in zip((before + start).tolist(), (before + end).tolist())]
+                made = {id_col: rows.column(id_col).take(pa.array(doc)), "piece": pa.array(piece.astype(np.int32)),
+                        "start": pa.array(start), "length": pa.array(end - start), "ids_crc32": pa.array(crc, pa.int64())}
                 if with_ids:
-                    flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                    made["ids"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]), pa.int32()), flat)
+                    made["ids"] = pa.ListArray.from_arrays(
+                        pa.array(np.append(0, np.cumsum(end - start)).astype(np.int32)), pa.array(ids.view("<i4")))
                 yield pa.RecordBatch.from_pydict(made)
 
     schema = f"`{id_col}` {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
