@@ -27,8 +27,9 @@ from ledgerloom.workers import ship_package
 
 #: Ids of a shard, about; whole documents only, so that one longer document is a longer shard.
 SHARD_IDS = 1 << 20
-#: A pair is replaced while it occurs so often. A round takes all pairs that occur an eighth as often as the most frequent.
-LEAST_COUNT, ROUND_SHARE = 8, 8
+#: A pair is replaced if it occurs so often. A round takes all pairs that occur a 32nd as often as the most frequent,
+#: and the last round is the first that shortens the sequence by less than a 500th.
+LEAST_COUNT, ROUND_SHARE, LEAST_GAIN = 8, 32, 500
 #: Symbols between two marks.
 MARK_EVERY = 1024
 
@@ -66,10 +67,11 @@ class Grammar:
         """The grammar of an array of ids."""
         base = int(ids.max(initial=0)) + 1
         pairs = np.zeros((0, 2), np.int64)
-        sequence, new = _replace_frequent(ids.astype(U), base)
-        while len(new):
-            pairs = np.concatenate([pairs, new])
-            sequence, new = _replace_frequent(sequence, base + len(pairs))
+        sequence, gained = ids.astype(U), True
+        while gained:
+            shorter, new = _replace_frequent(sequence, base + len(pairs))
+            gained = len(shorter) < len(sequence) * (1 - 1 / LEAST_GAIN)
+            sequence, pairs = shorter, np.concatenate([pairs, new])
         return cls.from_rules(base, pairs, sequence.astype(np.int64))
 
     @classmethod

@@ -19,8 +19,12 @@ from ledgerloom.llm.words import text_buffer
 
 #: Bytes that may begin a white-space character, so that a space before them is no place to cut.
 _MAYBE_BLANK = np.array([c <= 32 or c in (0xC2, 0xE1, 0xE2, 0xE3) for c in range(256)])
-#: Parts that are encoded as one text.
-_JOINED = 1000
+_WORD = np.array([chr(c).isalnum() and c < 128 for c in range(256)])
+#: ASCII marks but the apostrophe, which may begin a token that holds letters.
+_MARK = np.array([32 < c < 127 and not chr(c).isalnum() and c != 39 for c in range(256)])
+_PRINTED = np.array([32 < c < 127 for c in range(256)])
+#: Parts that are encoded as one text, and parts whose ids a tokenizer remembers for the next texts.
+_JOINED, _REMEMBERED = 1000, 1_000_000
 
 
 def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -32,14 +36,21 @@ def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 class Parts:
     """Texts cut before single spaces: ``distinct`` parts, the ``code`` of every part, ``counts`` of parts by text."""
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, whole: tuple[str, ...] = ()):
-        """Texts that hold one of the strings ``whole`` stay in one part."""
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, whole: tuple[str, ...] = (), finer: bool = False):
+        """Texts that hold one of the strings ``whole`` stay in one part.
+
+        ``finer`` also cuts between a word and the mark after it, and after single line ends: byte-level tokenizers
+        have no tokens over these places either.
+        """
         data, at = text_buffer(texts)
         part, offsets = data[at[0]:at[-1]], at - at[0]
         cut = np.zeros(len(part) + 1, bool)
         if len(part) > 2:
             cut[1:-2] = (part[1:-1] == 32) & ~_MAYBE_BLANK[part[2:]] & (part[:-2] != 32)
-        cut[offsets[1:] - 1] = False  # the last byte of a text
+            cut[offsets[1:] - 1] = False  # a text's last byte has nothing after it
+            if finer:
+                cut[1:-1] |= _WORD[part[:-1]] & _MARK[part[1:]]
+                cut[2:-1] |= _PRINTED[part[:-2]] & (part[1:-1] == 10) & _PRINTED[part[2:]]
         for special in whole:
             for i in np.flatnonzero(pc.match_substring(texts, special).fill_null(False).to_numpy(zero_copy_only=False)):
                 cut[offsets[i]:offsets[i + 1]] = False
@@ -60,6 +71,12 @@ class Encoded:
         self.ids, self.count = ids, count
         self.first = np.cumsum(count) - count
 
+    def followed_by(self, other: Encoded) -> Encoded:
+        return Encoded(np.concatenate([self.ids, other.ids]), np.concatenate([self.count, other.count]))
+
+    def take(self, at: np.ndarray) -> Encoded:
+        return Encoded(self.ids[spread(self.first[at], self.count[at])], self.count[at])
+
     def of_texts(self, parts: Parts) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in order, number of ids of each text)."""
         count = self.count[parts.code]
@@ -76,6 +93,11 @@ class PartTokenizer:
 
     opens: np.ndarray
     special: tuple[str, ...] = ()
+    finer = False
+
+    def __init__(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.known_ids = Encoded(np.zeros(0, np.uint32), np.zeros(0, np.int64))
 
     def ids_of(self, texts: list[str]) -> list[np.ndarray]:
         raise NotImplementedError
@@ -88,6 +110,17 @@ class PartTokenizer:
         return joined
 
     def encode_parts(self, parts: pa.Array) -> Encoded:
+        """Ids of each part. Those of the first parts that it meets are remembered, up to a fixed number."""
+        at = pc.index_in(parts, self.known)
+        new = parts.filter(at.is_null())
+        ids = self.known_ids.followed_by(self._encode(new))
+        place = at.fill_null(0).to_numpy().astype(np.int64)
+        place[at.is_null().to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        if len(self.known) < _REMEMBERED:
+            self.known, self.known_ids = pa.concat_arrays([self.known, new]), ids
+        return ids.take(place)
+
+    def _encode(self, parts: pa.Array) -> Encoded:
         joined, texts = self.joinable(parts), parts.to_pylist()
         words = [texts[i] for i in np.flatnonzero(joined)]
         ids = self.ids_of(["".join(words[i:i + _JOINED]) for i in range(0, len(words), _JOINED)])
@@ -102,14 +135,17 @@ class PartTokenizer:
 
     def __call__(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in order, number of ids of each text); null texts are empty."""
-        parts = Parts(texts, self.special)
+        parts = Parts(texts, self.special, self.finer)
         return self.encode_parts(parts.distinct).of_texts(parts)
 
 
 class ByteTokenizer(PartTokenizer):
     """A byte-level tokenizer file of the tokenizers library; ``plain`` reads special tokens' strings as text."""
 
+    finer = True
+
     def __init__(self, path: str, plain: bool = False):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -135,6 +171,7 @@ class PieceTokenizer(PartTokenizer):
     """A model file of the sentencepiece library that puts a space before each text; texts must begin with that space."""
 
     def __init__(self, path: str):
+        super().__init__()
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
