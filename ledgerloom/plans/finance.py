@@ -17,6 +17,7 @@ from ledgerloom.operators import cleaning as C
 from ledgerloom.operators import drilldown as D
 from ledgerloom.operators import ledger_analytics as A
 from ledgerloom.operators import layout_audit as LA
+from ledgerloom.operators import matching as M
 from ledgerloom.operators import reconciliation as R
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.writers import safe_name, write_bundle, write_loaded, write_partitioned
@@ -198,6 +199,26 @@ def recon_digest(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month
     return R.recon_digest(FinanceInputs(spark, root).two_way(year, month))
 
 
+# ---- line matching -----------------------------------------------------------
+
+
+def match_transactions(spark: SparkSession, root: str, lag_days: int = 3) -> DataFrame:
+    """Every ledger and bank line of all months with its match: one to one, as part of a lump sum, or none."""
+    fin = FinanceInputs(spark, root)
+    return M.match_lines(fin.ledger, fin.bank, lag_days).select("side", "line_id", "credit", "status", "bank_line_id")
+
+
+def explain_variances(spark: SparkSession, root: str, lag_days: int = 3) -> DataFrame:
+    """Monthly variance of each unit and cash group, split into late postings, journals and one-sided lines."""
+    fin = FinanceInputs(spark, root)
+    return M.explain_variances(M.match_lines(fin.ledger, fin.bank, lag_days))
+
+
+def suggest_account_units(spark: SparkSession, root: str, lag_days: int = 3) -> DataFrame:
+    """Likely units of the bank accounts that the unit mapping misses or disputes."""
+    fin = FinanceInputs(spark, root)
+    return M.suggest_account_units(fin.ledger, fin.bank, lag_days)
+
 
 def drill_down_transactions(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
