@@ -12,6 +12,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.operators import cleaning as C
 from ledgerloom.operators import drilldown as D
@@ -19,6 +20,7 @@ from ledgerloom.operators import ledger_analytics as A
 from ledgerloom.operators import layout_audit as LA
 from ledgerloom.operators import matching as M
 from ledgerloom.operators import reconciliation as R
+from ledgerloom.plans.ledger_store import LedgerStore
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.writers import safe_name, write_bundle, write_loaded, write_partitioned
 from ledgerloom.sources.checkpoints import new_job_dirs, state_root
@@ -28,7 +30,10 @@ DEFAULT_MONTH = 3
 
 
 class FinanceInputs:
-    """Cleaned, tagged sources of one folder, built lazily and shared by the reports."""
+    """Cleaned, tagged sources of one folder, built lazily and shared by the reports.
+
+    Every report also takes such inputs in place of the folder (see ``CleanTables``).
+    """
 
     def __init__(self, spark: SparkSession, root: str, allow_thousands: bool = False):
         self.spark, self.root, self.allow_thousands = spark, root, allow_thousands
@@ -93,38 +98,113 @@ class FinanceInputs:
         return R.reconcile_three_way(led, bank, dep)
 
 
+def _inputs(spark: SparkSession, root: str | FinanceInputs, allow_thousands: bool = False) -> FinanceInputs:
+    return root if isinstance(root, FinanceInputs) else FinanceInputs(spark, root, allow_thousands)
+
+
+LEDGER_COLUMNS = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("line_id", T.LongType()), ("exported_at", T.TimestampNTZType()), ("bu", T.StringType()), ("txn_date", T.DateType()),
+    ("year", T.IntegerType()), ("month", T.IntegerType()), ("entity", T.StringType()), ("remarks", T.StringType()),
+    ("credit", T.DecimalType(18, 2)), ("txn_type", T.StringType()), ("status", T.StringType()), ("drop_reason", T.StringType()))])
+
+
+class CleanTables(FinanceInputs):
+    """Clean tables under ``path``, kept up to date export by export; monthly reports open their month only.
+
+    ``finance.recon_totals(spark, CleanTables(spark, path), 2024, 3)`` reports from them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        state_root(spark)
+        self.store = LedgerStore(spark, os.path.join(path, "ledger_months"), LEDGER_COLUMNS)
+
+    def _clean(self, name: str, kind: str) -> DataFrame:
+        """Clean rows by month (``clean``) or rejected ones (``quarantine``)."""
+        return self.spark.read.parquet(os.path.join(self.root, name, kind))
+
+    @property
+    def ledger(self) -> DataFrame:
+        return self.store.lines()
+
+    @property
+    def bank(self) -> DataFrame:
+        return self._clean("bank", "clean").unionByName(self._clean("bank", "quarantine"))
+
+    @property
+    def deposits(self) -> DataFrame:
+        return self._clean("deposits", "clean").unionByName(self._clean("deposits", "quarantine"))
+
+    def slices(self, year: int | None, month: int | None):
+        ledger = self.store.month(year, month) if year and month else self.ledger
+        sides = (ledger, self._clean("bank", "clean"), self._clean("deposits", "clean"))
+        return tuple(R.scope_rows(df, year, month) for df in sides)
+
+    def take_in_payments(self, bank: DataFrame, deposits: DataFrame) -> None:
+        """Replace the bank and deposit tables with tagged rows of their loaders."""
+        write_loaded(bank, self.root, "bank")
+        write_loaded(deposits, self.root, "deposits")
+
+    def take_in_exports(self, raw: DataFrame) -> DataFrame:
+        """Take in raw ledger exports, reconcile the months they touch again, and return the log of changed months."""
+        log, touched = self.store.refresh(C.clean_ledger(raw))
+        if touched:
+            periods = F.col("year") * 100 + F.col("month")
+            sides = (self.store.lines(touched), self._clean("bank", "clean"), self._clean("deposits", "clean"))
+            led, bank, deposits = (R.scope_rows(df.where(periods.isin(touched))) for df in sides)
+            groups = R.reconcile_three_way(led.where("entity <> ''"), bank, deposits)
+            write_partitioned(groups, os.path.join(self.root, "reconciliation"), ["year", "month"])
+        return log
+
+
+def refresh_ledger_months(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Take all ledger exports of ``root`` into clean tables and tell what each export changed in each month.
+
+    The newest export is taken in after all others, as it would be when it
+    arrives. Without ``path`` the tables go to a new folder under the session's
+    shared checkpoint folder.
+    """
+    clean = CleanTables(spark, path or new_job_dirs(spark, "clean-tables")[1])
+    raw = FinanceInputs(spark, root)
+    clean.take_in_payments(raw.bank, raw.deposits)
+    exports = raw.raw("ledger_lines")
+    newest = exports.select(F.max("exported_at")).scalar()
+    history = clean.take_in_exports(exports.where(F.col("exported_at") < newest))
+    return history.unionByName(clean.take_in_exports(exports.where(F.col("exported_at") == newest)))
+
+
 # ---- loaders -----------------------------------------------------------------
 
 
 def load_ledger_exports(spark: SparkSession, root: str, allow_thousands: bool = False) -> DataFrame:
     """Latest export of every ledger line, cleaned, typed and tagged clean or rejected with reasons."""
-    return FinanceInputs(spark, root, allow_thousands).ledger
+    return _inputs(spark, root, allow_thousands).ledger
 
 
 def unit_mapping(spark: SparkSession, root: str) -> DataFrame:
     """Bank account key to business unit, with keys claimed by several units set aside as conflicts."""
-    return FinanceInputs(spark, root).mapping
+    return _inputs(spark, root).mapping
 
 
 def load_bank_statements(spark: SparkSession, root: str, allow_thousands: bool = False) -> DataFrame:
     """Bank lines cleaned, mapped to units and given one status each."""
-    return FinanceInputs(spark, root, allow_thousands).bank
+    return _inputs(spark, root, allow_thousands).bank
 
 
 def load_deposits(spark: SparkSession, root: str, allow_thousands: bool = False) -> DataFrame:
     """Deposit entries with aliases translated to ledger unit codes, parsed and given a status."""
-    return FinanceInputs(spark, root, allow_thousands).deposits
+    return _inputs(spark, root, allow_thousands).deposits
 
 
 def ingest_health(spark: SparkSession, root: str) -> DataFrame:
     """Found, ingested and skipped rows per source."""
-    fin = FinanceInputs(spark, root)
+    fin = _inputs(spark, root)
     return C.ingest_health(fin.ledger, fin.bank, fin.deposits)
 
 
 def mapping_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of cleaned bank lines that found a unit through the mapping."""
-    return C.mapping_coverage(FinanceInputs(spark, root).bank)
+    return C.mapping_coverage(_inputs(spark, root).bank)
 
 
 def ledger_corrections(spark: SparkSession, root: str) -> DataFrame:
@@ -139,64 +219,64 @@ def reconcile_ledger_bank(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
     """Ledger against bank per entity, unit and cash group for one month."""
-    return FinanceInputs(spark, root).two_way(year, month)
+    return _inputs(spark, root).two_way(year, month)
 
 
 def reconcile_three_way(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
     """Ledger, bank and deposits per entity, unit and cash group for one month."""
-    return FinanceInputs(spark, root).three_way(year, month)
+    return _inputs(spark, root).three_way(year, month)
 
 
 def reconcile_all_periods(spark: SparkSession, root: str) -> DataFrame:
     """Three-way reconciliation of every month with ledger data, in one plan keyed by period."""
-    return FinanceInputs(spark, root).three_way(None, None)
+    return _inputs(spark, root).three_way(None, None)
 
 
 def filter_recon_view(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH, view: str = "mismatch"
 ) -> DataFrame:
     """A month's three-way rows: all, matched, mismatched, or with a ledger/bank variance."""
-    return R.filter_recon_view(FinanceInputs(spark, root).three_way(year, month), view)
+    return R.filter_recon_view(_inputs(spark, root).three_way(year, month), view)
 
 
 def query_recon_results(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH, threshold: str = "1000.00"
 ) -> DataFrame:
     """Groups of a month whose absolute ledger/bank variance exceeds a threshold."""
-    return R.groups_over_threshold(FinanceInputs(spark, root).two_way(year, month), threshold)
+    return R.groups_over_threshold(_inputs(spark, root).two_way(year, month), threshold)
 
 
 def one_sided_groups(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """Groups of a month seen only at the bank or only in the ledger."""
-    return R.one_sided_groups(FinanceInputs(spark, root).two_way(year, month))
+    return R.one_sided_groups(_inputs(spark, root).two_way(year, month))
 
 
 def top_variances(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH, n: int = 5
 ) -> DataFrame:
     """The n groups of a month with the largest absolute variance."""
-    return R.top_variances(FinanceInputs(spark, root).two_way(year, month), n)
+    return R.top_variances(_inputs(spark, root).two_way(year, month), n)
 
 
 def recon_totals(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """Headline totals of a month's reconciliation."""
-    return R.recon_totals(FinanceInputs(spark, root).three_way(year, month))
+    return R.recon_totals(_inputs(spark, root).three_way(year, month))
 
 
 def recon_match_rates(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH, mode: str = "three_way"
 ) -> DataFrame:
     """Match and variance rates over groups carrying money."""
-    fin = FinanceInputs(spark, root)
+    fin = _inputs(spark, root)
     groups = fin.three_way(year, month) if mode == "three_way" else fin.two_way(year, month)
     return R.recon_match_rates(groups, mode)
 
 
 def recon_digest(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """One-row digest of a month's two-way reconciliation."""
-    return R.recon_digest(FinanceInputs(spark, root).two_way(year, month))
+    return R.recon_digest(_inputs(spark, root).two_way(year, month))
 
 
 # ---- line matching -----------------------------------------------------------
@@ -204,19 +284,19 @@ def recon_digest(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month
 
 def match_transactions(spark: SparkSession, root: str, lag_days: int = 3) -> DataFrame:
     """Every ledger and bank line of all months with its match: one to one, as part of a lump sum, or none."""
-    fin = FinanceInputs(spark, root)
+    fin = _inputs(spark, root)
     return M.match_lines(fin.ledger, fin.bank, lag_days).select("side", "line_id", "credit", "status", "bank_line_id")
 
 
 def explain_variances(spark: SparkSession, root: str, lag_days: int = 3) -> DataFrame:
     """Monthly variance of each unit and cash group, split into late postings, journals and one-sided lines."""
-    fin = FinanceInputs(spark, root)
+    fin = _inputs(spark, root)
     return M.explain_variances(M.match_lines(fin.ledger, fin.bank, lag_days))
 
 
 def suggest_account_units(spark: SparkSession, root: str, lag_days: int = 3) -> DataFrame:
     """Likely units of the bank accounts that the unit mapping misses or disputes."""
-    fin = FinanceInputs(spark, root)
+    fin = _inputs(spark, root)
     return M.suggest_account_units(fin.ledger, fin.bank, lag_days)
 
 
@@ -224,7 +304,7 @@ def drill_down_transactions(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
     """Ledger and bank lines behind why-questions about the month's varying groups."""
-    fin = FinanceInputs(spark, root)
+    fin = _inputs(spark, root)
     led, bank, _ = fin.slices(year, month)
     # Both slices feed the month's groups and the three line lookups: cleaned once.
     state_root(spark)
@@ -244,7 +324,7 @@ def publish_loads(spark: SparkSession, root: str, out_root: str, allow_thousands
     The ledger table is rebuilt from every export each run (latest export per
     line wins), so re-running on the same input rewrites identical partitions.
     """
-    fin = FinanceInputs(spark, root, allow_thousands)
+    fin = _inputs(spark, root, allow_thousands)
     write_loaded(fin.ledger, out_root, "ledger")
     write_loaded(fin.bank, out_root, "bank")
     write_loaded(fin.deposits, out_root, "deposits")
@@ -266,7 +346,7 @@ def publish_recon_reports(
     """
     if out_dir is None:
         out_dir = new_job_dirs(spark, "recon-reports")[1]
-    fin = FinanceInputs(spark, root)
+    fin = _inputs(spark, root)
     led = fin.ledger.persist(StorageLevel.MEMORY_AND_DISK)
     bank = fin.bank.persist(StorageLevel.MEMORY_AND_DISK)
     deps = fin.deposits.persist(StorageLevel.MEMORY_AND_DISK)
