@@ -1,21 +1,21 @@
 """Retrieval jobs over the PDF page table and the question files.
 
-Each job takes ``(spark, root, ...)`` and returns a lazy DataFrame, except
-``build_or_load_index``, which writes (or reuses) a stored index folder.
+Each job takes ``(spark, root, ...)`` and returns a lazy DataFrame.
+``RetrievalIndex`` keeps the index of a document table in a folder, where later
+runs and streams search it.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import retrieval as R
 from ledgerloom.operators import statements as S
 from ledgerloom.operators import vectors as V
+from ledgerloom.plans.retrieval_index import RetrievalIndex
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.checkpoints import state_root
+from ledgerloom.sources.checkpoints import new_job_dirs, state_root
 
 
 def chunk_documents(spark: SparkSession, root: str, chunk_size: int = 700) -> DataFrame:
@@ -35,9 +35,14 @@ def _index(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return chunks, _stored(R.term_postings(chunks))
 
 
-def build_retrieval_index(spark: SparkSession, root: str) -> DataFrame:
-    """Term postings over all chunks with term frequency, chunk length and document frequency."""
-    return R.term_postings(chunk_documents(spark, root))
+def build_retrieval_index(spark: SparkSession, root: str, index_dir: str | None = None, rebuild: bool = False) -> DataFrame:
+    """Store the retrieval index of all documents under ``index_dir``, or reuse it, and return its term postings.
+
+    Without ``index_dir`` the index goes to a new folder under the session's shared checkpoint folder.
+    """
+    index = RetrievalIndex(spark, index_dir or new_job_dirs(spark, "retrieval-index")[1])
+    index.build(read_table(spark, root, "pdf_pages"), rebuild)
+    return index.postings.drop("bucket")
 
 
 def query_keywords(spark: SparkSession, root: str) -> DataFrame:
@@ -109,28 +114,18 @@ def assemble_context(spark: SparkSession, root: str, top_n: int = 6) -> DataFram
     return R.assemble_context(ranked, chunks, top_n)
 
 
-def build_or_load_index(spark: SparkSession, root: str, index_dir: str, rebuild: bool = False) -> dict[str, DataFrame]:
-    """Store chunks, postings, corpus statistics and chunk vectors under ``index_dir``; reuse them unless ``rebuild``.
-
-    A folder counts as a stored index once its ``stats`` table is complete
-    (written last), so a run that died half-way is rebuilt.
-    """
-    names = ("chunks", "postings", "vectors", "stats")
-    done = os.path.exists(os.path.join(index_dir, "stats", "_SUCCESS"))
-    if rebuild or not done:
-        chunks = chunk_documents(spark, root)
-        chunks.write.mode("overwrite").parquet(os.path.join(index_dir, "chunks"))
-        stored = spark.read.parquet(os.path.join(index_dir, "chunks"))
-        R.term_postings(stored).write.mode("overwrite").parquet(os.path.join(index_dir, "postings"))
-        stored.select("doc_id", "chunk_no", R.encode_column(F.col("text")).alias("embedding")).write.mode(
-            "overwrite"
-        ).parquet(os.path.join(index_dir, "vectors"))
-        stored.agg(
-            F.count(F.lit(1)).alias("n_chunks"), F.avg(F.size(R.tokenize("text"))).alias("avg_len")
-        ).write.mode("overwrite").parquet(os.path.join(index_dir, "stats"))
-    return {n: spark.read.parquet(os.path.join(index_dir, n)) for n in names}
-
-
 def question_latency_report(spark: SparkSession, root: str) -> DataFrame:
     """Seconds to answer each question of every retrieval run, beside the run's mean."""
     return R.question_latency_report(read_table(spark, root, "question_results").distinct())
+
+
+def question_run_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Questions that became slower or faster, or lost or gained an answer, since they were last asked."""
+    return R.question_run_changes(read_table(spark, root, "question_results"))
+
+
+def hybrid_search_recall(spark: SparkSession, root: str, k: int = 25, cap: int = 30, index_dir: str | None = None) -> DataFrame:
+    """What hybrid retrieval finds of its exact results when it searches 1, 2, 4, ... and all lists of chunk vectors."""
+    index = RetrievalIndex(spark, index_dir or new_job_dirs(spark, "retrieval-index")[1])
+    index.build(read_table(spark, root, "pdf_pages"))
+    return index.search_recall(S.scan_questions(read_table(spark, root, "inbox_lines")), k, cap)

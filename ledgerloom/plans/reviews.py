@@ -20,6 +20,11 @@ def review_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return X.review_verdicts(_outputs(spark, root))
 
 
+def review_loop_outcomes(spark: SparkSession, root: str, max_iterations: int = 5) -> DataFrame:
+    """Whether each run's review loop ended by a pass, at the limit, or not at all."""
+    return X.review_loop_outcomes(_outputs(spark, root), max_iterations)
+
+
 def extract_issue_lines(spark: SparkSession, root: str) -> DataFrame:
     """Genuine issue sentences of every review."""
     return X.extract_issue_lines(_outputs(spark, root))
