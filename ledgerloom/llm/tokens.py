@@ -24,7 +24,7 @@ _WORD = np.array([chr(c).isalnum() and c < 128 for c in range(256)])
 _MARK = np.array([32 < c < 127 and not chr(c).isalnum() and c != 39 for c in range(256)])
 _PRINTED = np.array([32 < c < 127 for c in range(256)])
 #: Parts that are encoded as one text, and parts whose ids a tokenizer remembers for the next texts.
-_JOINED, _REMEMBERED = 1000, 1_000_000
+_JOINED, _REMEMBERED = 1000, 500_000
 
 
 def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:

@@ -197,33 +197,30 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     Without toxic or without clean texts there is nothing to tell apart, and the lexicon is empty.
     """
     ship_package(labelled.sparkSession)
-    labelled = labelled.where("toxic IS NOT NULL").cache()
-    try:
-        n = {bool(r["toxic"]): r["count"] for r in labelled.groupBy("toxic").count().collect()}
-        if len(n) < 2:
-            return Lexicon()
-        evidence = stored(word_evidence(labelled))
-        share = n[True] / sum(n.values())
-        least = max(2.0, CERTAINTY / -math.log10(share))
-        ratio = lambda toxic, clean: (toxic / PER_TEXT / n[True]) / ((clean + 0.5) / n[False])
-        # Beginnings have a least length; whole words count whatever theirs.
-        begin = evidence.select(F.explode(F.expr(
-            f"transform(sequence(least({MIN_STEM}, length(word) + 1), length(word) + 1), n -> left(word || '{END}', n))")).alias("stem"), "toxic", "clean")
-        stems = begin.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(
-            (F.col("toxic") >= least) & (ratio(F.col("toxic"), F.col("clean")) >= LEAST_RATIO)).collect()
-        followed = Counter(r["stem"][:-1] for r in stems)
-        lexicon = Lexicon({r["stem"]: math.log(min(ratio(r["toxic"], r["clean"]), MOST_RATIO)) for r in stems
-                           if r["stem"].endswith(END) or followed[r["stem"]] >= PRODUCTIVE},
-                          prior=math.log(share / (1 - share)))
-        if not lexicon.stems:
-            return lexicon
-        # Whole terms: words that are stems themselves and that clean texts do not use.
-        terms = evidence.where((F.col("toxic") >= 2 * least) & (F.col("clean") == 0) & (F.length("word") > MIN_STEM))
-        lexicon.near = {r["word"]: 0.0 for r in terms.select("word").collect() if r["word"] + END in lexicon.stems}
-        lexicon.near = near_weights(evidence, lexicon)
+    labelled = stored(labelled.where("toxic IS NOT NULL"))
+    n = {bool(r["toxic"]): r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    if len(n) < 2:
+        return Lexicon()
+    evidence = stored(word_evidence(labelled))
+    share = n[True] / sum(n.values())
+    least = max(2.0, CERTAINTY / -math.log10(share))
+    ratio = lambda toxic, clean: (toxic / PER_TEXT / n[True]) / ((clean + 0.5) / n[False])
+    # Beginnings have a least length; whole words count whatever theirs.
+    begin = evidence.select(F.explode(F.expr(
+        f"transform(sequence(least({MIN_STEM}, length(word) + 1), length(word) + 1), n -> left(word || '{END}', n))")).alias("stem"), "toxic", "clean")
+    stems = begin.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(
+        (F.col("toxic") >= least) & (ratio(F.col("toxic"), F.col("clean")) >= LEAST_RATIO)).collect()
+    followed = Counter(r["stem"][:-1] for r in stems)
+    lexicon = Lexicon({r["stem"]: math.log(min(ratio(r["toxic"], r["clean"]), MOST_RATIO)) for r in stems
+                       if r["stem"].endswith(END) or followed[r["stem"]] >= PRODUCTIVE},
+                      prior=math.log(share / (1 - share)))
+    if not lexicon.stems:
         return lexicon
-    finally:
-        labelled.unpersist()
+    # Whole terms: words that are stems themselves and that clean texts do not use.
+    terms = evidence.where((F.col("toxic") >= 2 * least) & (F.col("clean") == 0) & (F.length("word") > MIN_STEM))
+    lexicon.near = {r["word"]: 0.0 for r in terms.select("word").collect() if r["word"] + END in lexicon.stems}
+    lexicon.near = near_weights(evidence, lexicon)
+    return lexicon
 
 
 def near_weights(evidence: DataFrame, lexicon: Lexicon) -> dict[str, float]:
@@ -273,7 +270,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
         return {"toxicity": pa.array(scores, pa.float64()), "toxic_terms": pa.array(terms, pa.list_(pa.string()))}
 
     fields = [T.StructField("toxicity", T.DoubleType()), T.StructField("toxic_terms", T.ArrayType(T.StringType()))]
-    return with_arrow_columns(docs, text_col, fields, score)
+    # Each word is a Python object here, so little text is read at a time.
+    return with_arrow_columns(docs, text_col, fields, score, SLICE_BYTES // 8)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, id_col: str = "doc_id") -> DataFrame:
