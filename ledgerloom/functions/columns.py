@@ -60,7 +60,7 @@ def entity_key(c: str | Column) -> Column:
 # is not a real date (first number above 12). Testing the shape first means each
 # value is parsed with the one layout it can be, instead of failing through all.
 DATE_LAYOUTS = (
-    (r"^\d{4}-\d{1,2}-\d{1,2}$", ("yyyy-M-d",)),
+    (r"^\d{4}-\d{2}-\d{2}$", ("yyyy-MM-dd",)),
     (r"^\d{1,2}/\d{1,2}/\d{2}$", ("M/d/yy",)),
     (r"^\d{1,2}/\d{1,2}/\d{4}$", ("M/d/yyyy", "d/M/yyyy")),
     (r"^\d{8}$", ("yyyyMMdd",)),
@@ -68,14 +68,14 @@ DATE_LAYOUTS = (
     (r"^[A-Za-z]{3} \d{1,2}, \d{4}$", ("MMM d, yyyy",)),
 )
 
-_TRAILING_TIME = r"[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(\s*[AaPp][Mm])?$"
+_TRAILING_TIME = r"[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(\s*[AaPp][Mm])?(\s*([Zz]|UTC|GMT|[+-]\d{2}:?\d{2}))?$"
 
 
 def parse_mixed_dates(c: str | Column, layouts: tuple = DATE_LAYOUTS) -> Column:
     """Parse a date written in any of the export layouts.
 
     The text is trimmed, inner runs of spaces are collapsed and any trailing
-    time of day is ignored. Impossible dates (Feb 30) and other text give null.
+    time of day, with or without a zone, is ignored. Impossible dates (Feb 30) and other text give null.
     """
     t = F.regexp_replace(F.regexp_replace(trim_padding(c), r"\s+", " "), _TRAILING_TIME, "")
     out = F.lit(None).cast("date")

@@ -21,15 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.files import column_index
+from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.workers import ship_package
 
-# Column letters of each role's fields in the export layouts.
-DEFAULT_LAYOUT = {
-    "ledger": {"bu": "B", "txn_date": "E", "entity": "J", "remarks": "M", "credit": "O"},
-    "bank": {"account_name": "F", "txn_date": "H", "remarks": "L", "credit": "N"},
-    "unit_mapping": {"bu": "A", "account_name": "B"},
-    "deposits": {"bu": "D", "txn_date": "F", "amount": "I", "remarks": "K"},
+# Table that holds each role's exports, and the fields that jobs read from it.
+ROLE_FIELDS = {
+    "ledger": ("ledger_lines", ("bu", "txn_date", "entity", "remarks", "credit")),
+    "bank": ("bank_lines", ("account_name", "txn_date", "remarks", "credit")),
+    "unit_mapping": ("unit_accounts", ("bu", "account_name")),
+    "deposits": ("deposit_lines", ("bu", "deposit_date", "amount", "notes")),
 }
+
+
+def column_letter(position: int) -> str:
+    """Spreadsheet letter of a column, counted from 0."""
+    before, last = divmod(position, 26)
+    return (column_letter(before - 1) if before else "") + chr(ord("A") + last)
+
+
+# Exports have the columns of their tables, in order.
+DEFAULT_LAYOUT = {role: {field: column_letter(SCHEMAS[table].names.index(field)) for field in fields}
+                  for role, (table, fields) in ROLE_FIELDS.items()}
 # Roles whose files may also arrive as CSV; the others must be workbooks or tables.
 CSV_ROLES = ("deposits",)
 

@@ -18,14 +18,14 @@ ledger_trim AS (
   SELECT *,
     regexp_replace(bu, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g') AS bu_t,
     regexp_replace(regexp_replace(regexp_replace(txn_date, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g'),
-      '\s+', ' ', 'g'), '[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(\s*[AaPp][Mm])?$', '') AS d_t,
+      '\s+', ' ', 'g'), '[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(\s*[AaPp][Mm])?(\s*([Zz]|UTC|GMT|[+-]\d{2}:?\d{2}))?$', '') AS d_t,
     regexp_replace(credit, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g') AS c_t
   FROM ledger_latest
 ),
 ledger_typed AS (
   SELECT line_id, exported_at, upper(bu_t) AS bu,
     coalesce(
-      CASE WHEN regexp_full_match(d_t, '\d{4}-\d{1,2}-\d{1,2}') THEN try_strptime(d_t, '%Y-%m-%d') END,
+      CASE WHEN regexp_full_match(d_t, '\d{4}-\d{2}-\d{2}') THEN try_strptime(d_t, '%Y-%m-%d') END,
       CASE WHEN regexp_full_match(d_t, '\d{1,2}/\d{1,2}/\d{2}') THEN try_strptime(d_t, '%m/%d/%y') END,
       CASE WHEN regexp_full_match(d_t, '\d{1,2}/\d{1,2}/\d{4}') THEN coalesce(try_strptime(d_t, '%m/%d/%Y'), try_strptime(d_t, '%d/%m/%Y')) END,
       CASE WHEN regexp_full_match(d_t, '\d{8}') THEN try_strptime(d_t, '%Y%m%d') END,
@@ -71,7 +71,7 @@ bank_trim AS (
   SELECT bank_line_id,
     upper(regexp_replace(account_name, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g')) AS account_name,
     regexp_replace(regexp_replace(regexp_replace(txn_date, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g'),
-      '\s+', ' ', 'g'), '[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(\s*[AaPp][Mm])?$', '') AS d_t,
+      '\s+', ' ', 'g'), '[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(\s*[AaPp][Mm])?(\s*([Zz]|UTC|GMT|[+-]\d{2}:?\d{2}))?$', '') AS d_t,
     coalesce(upper(regexp_replace(remarks, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g')), '') AS remarks,
     regexp_replace(credit, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g') AS c_t
   FROM bank_one
@@ -80,7 +80,7 @@ bank_typed AS (
   SELECT bank_line_id, account_name,
     regexp_replace(account_name, '[ \t\n\r\f\v\xa0.,\-/&'']', '', 'g') AS account_key,
     coalesce(
-      CASE WHEN regexp_full_match(d_t, '\d{4}-\d{1,2}-\d{1,2}') THEN try_strptime(d_t, '%Y-%m-%d') END,
+      CASE WHEN regexp_full_match(d_t, '\d{4}-\d{2}-\d{2}') THEN try_strptime(d_t, '%Y-%m-%d') END,
       CASE WHEN regexp_full_match(d_t, '\d{1,2}/\d{1,2}/\d{2}') THEN try_strptime(d_t, '%m/%d/%y') END,
       CASE WHEN regexp_full_match(d_t, '\d{1,2}/\d{1,2}/\d{4}') THEN coalesce(try_strptime(d_t, '%m/%d/%Y'), try_strptime(d_t, '%d/%m/%Y')) END,
       CASE WHEN regexp_full_match(d_t, '\d{8}') THEN try_strptime(d_t, '%Y%m%d') END,
@@ -116,7 +116,7 @@ dep_trim AS (
   SELECT d.deposit_id,
     coalesce(a.target, upper(regexp_replace(d.bu, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g'))) AS bu,
     regexp_replace(regexp_replace(regexp_replace(d.deposit_date, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g'),
-      '\s+', ' ', 'g'), '[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(\s*[AaPp][Mm])?$', '') AS d_t,
+      '\s+', ' ', 'g'), '[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(\s*[AaPp][Mm])?(\s*([Zz]|UTC|GMT|[+-]\d{2}:?\d{2}))?$', '') AS d_t,
     regexp_replace(d.amount, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g') AS c_t,
     coalesce(upper(regexp_replace(d.notes, '^[ \t\n\r\f\v\xa0]+|[ \t\n\r\f\v\xa0]+$', '', 'g')), '') AS remarks
   FROM deposit_lines d
@@ -125,7 +125,7 @@ dep_trim AS (
 dep_typed AS (
   SELECT deposit_id, bu,
     coalesce(
-      CASE WHEN regexp_full_match(d_t, '\d{4}-\d{1,2}-\d{1,2}') THEN try_strptime(d_t, '%Y-%m-%d') END,
+      CASE WHEN regexp_full_match(d_t, '\d{4}-\d{2}-\d{2}') THEN try_strptime(d_t, '%Y-%m-%d') END,
       CASE WHEN regexp_full_match(d_t, '\d{1,2}/\d{1,2}/\d{2}') THEN try_strptime(d_t, '%m/%d/%y') END,
       CASE WHEN regexp_full_match(d_t, '\d{1,2}/\d{1,2}/\d{4}') THEN coalesce(try_strptime(d_t, '%m/%d/%Y'), try_strptime(d_t, '%d/%m/%Y')) END,
       CASE WHEN regexp_full_match(d_t, '\d{8}') THEN try_strptime(d_t, '%Y%m%d') END,

@@ -75,11 +75,11 @@ def scan_carrier_groups(spark: SparkSession, path: str) -> DataFrame:
 
     A member list that is not a list of strings gives null members, which the
     validation job reports as ``not_a_list``. So does a file that holds no JSON
-    object: it gives one row, named after the file.
+    object or an empty one: it gives one row, named after the file.
     """
     doc = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("file"))
     parsed = F.from_json("value", "map<string, string>")
-    entries = doc.select("file", parsed.isNull().alias("broken"), F.explode_outer(parsed).alias("group_name", "raw"))
+    entries = doc.select("file", (parsed.isNull() | (F.size(parsed) == 0)).alias("broken"), F.explode_outer(parsed).alias("group_name", "raw"))
     entries = entries.filter("broken OR group_name IS NOT NULL").withColumn("group_name", F.coalesce("group_name", "file"))
     return entries.select("group_name", F.from_json("raw", "array<string>").alias("members"))
 

@@ -7,8 +7,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import parse_mixed_dates
 from ledgerloom.operators import carrier_groups, retrieval, runs
 from ledgerloom.operators.ledger_analytics import percent
+from ledgerloom.operators.reviews import detect_extension, extract_issue_lines, severity
+from ledgerloom.operators.runs import parse_run_logs
 from ledgerloom.sources import files
 
 
@@ -57,3 +60,45 @@ def test_vector_hits_keep_ids_of_60_bits(spark):
         "kind string, doc_id long, chunk_no int, path string, query_id int, embedding array<double>")
     hit = retrieval.vector_top_k(vectors, k=1).first()
     assert (hit.doc_id, hit.chunk_no) == (big, 3)
+
+
+def test_dates_with_times_and_zones_and_of_listed_layouts_only(spark):
+    cases = {"2024-03-05T10:00:00Z": "2024-03-05", "2024-03-05 10:00:00+01:00": "2024-03-05", "3/5/2024 1:30 PM UTC": "2024-03-05",
+             "2024-3-5": None, "2024-03-05": "2024-03-05", "2024-03-05Z": None}
+    df = spark.createDataFrame([(t,) for t in cases], "t string").select("t", parse_mixed_dates("t").cast("string").alias("d"))
+    assert {r.t: r.d for r in df.collect()} == cases
+
+
+def test_log_messages_keep_every_character(spark):
+    # Made-up log lines whose messages hold a carriage return, U+0085 and U+2028.
+    texts = ["a\rb", "c\u0085d", "e ", ""]
+    body = "\r\n".join(f"2024-03-05 10:00:0{i} - [coder] {t}" for i, t in enumerate(texts))
+    df = spark.sql("SELECT 1L AS run_id, 'runs/1/logs/a.log' AS path, TIMESTAMP_NTZ'2024-03-05 11:00:00' AS modified_at").withColumn("body", F.lit(body))
+    assert [r.message for r in parse_run_logs(df).orderBy("line_no").collect()] == texts
+
+
+def test_issues_are_whole_words_and_not_denied(spark):
+    # Made-up review items.
+    lines = {"Notable and nothing else to say": None, "The result is not missing anything": None, "There are no obvious errors here": None,
+             "The client does not handle errors": "MAJOR", "A missing check for empty input": "MAJOR", "Files should be closed again": "TRIVIAL",
+             "Passwords are written to the log": "CRITICAL", "It isn't clear what it returns": "TRIVIAL"}
+    text = "\n".join(f"- {line}" for line in lines)
+    df = spark.createDataFrame([(1, 1, 1, 0, "review", text)], "output_id long, run_id long, seq int, iteration int, kind string, text string")
+    issues = extract_issue_lines(df).select("issue", severity(F.col("issue")).alias("severity"))
+    assert {r.issue: r.severity for r in issues.collect()} == {k: v for k, v in lines.items() if v}
+
+
+def test_each_language_has_its_extension(spark):
+    # Made-up sources, once with and once without the name of their language.
+    sources = {
+        "typescript": (".ts", "interface Shop {\n  name: string;\n  size: number;\n}"),
+        "rust": (".rs", "fn main() {\n  let mut n = 1;\n  println!(\"{}\", n);\n}"),
+        "ruby": (".rb", "def total\n  puts nil\nend"),
+        "css": (".css", ".card {\n  margin: 2px;\n}"),
+        "cpp": (".cpp", "#include <iostream>\nint main() { std::cout << 1; }"),
+        "json": (".json", "{\"a\": 1,\n \"b\": [2]}"),
+        "python": (".py", "import os\ndef f(self):\n    return None"),
+        "javascript": (".js", "const f = () => 1;\nconsole.log(f());")}
+    rows = [(ext, tag, code) for tag, (ext, code) in sources.items()] + [(ext, "", code) for ext, code in sources.values()]
+    df = spark.createDataFrame(rows, "want string, tag string, code string").select("want", detect_extension(F.col("code"), F.col("tag")).alias("got"))
+    assert [r.got for r in df.collect()] == [r[0] for r in rows]

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerloom.operators import layout_audit as LA
+from ledgerloom.plans import finance as J
 
 
 def _xlsx(path, width):
@@ -25,7 +26,7 @@ def _xlsx(path, width):
 def test_faults_per_file(spark, scratch_dir):
     # Made-up export files for the test: workbooks, CSVs, a broken workbook and a Parquet table.
     _xlsx(os.path.join(scratch_dir, "ledger_2024.xlsx"), 15)
-    _xlsx(os.path.join(scratch_dir, "bank_2024.xlsx"), 10)
+    _xlsx(os.path.join(scratch_dir, "bank_2024.xlsx"), 3)
     with open(os.path.join(scratch_dir, "bank_extra.csv"), "w") as fh:
         fh.write("a,b,c\n1,2,3\n")
     with open(os.path.join(scratch_dir, "deposits.csv"), "w") as fh:
@@ -45,3 +46,12 @@ def test_faults_per_file(spark, scratch_dir):
     assert not [g for g in got if g[0] == "deposits.csv" and g[1] != "invalid_letter"]
     assert [g for g in got if g[0] == "unit_accounts.xlsx"][0][1] == "unreadable"
     assert {("ledger_old.parquet", "letter_past_last_column", f) for f in ("bu", "txn_date", "entity", "remarks", "credit")} <= got
+
+
+def test_letters_follow_the_columns_of_the_tables():
+    assert [LA.column_letter(i) for i in (0, 25, 26, 701, 702)] == ["A", "Z", "AA", "ZZ", "AAA"]
+    assert LA.DEFAULT_LAYOUT["bank"] == {"account_name": "B", "txn_date": "C", "remarks": "D", "credit": "E"}
+
+
+def test_the_tables_themselves_have_no_fault(spark, sf01):
+    assert J.audit_file_layout(spark, sf01).collect() == []
