@@ -29,11 +29,16 @@ def unescaped(text: Column) -> Column:
 
 
 def lifted(messages: DataFrame) -> list[DataFrame]:
-    """Jumps: the k-th table has the message 2^k above each one that has so many, and the scores on the way there."""
-    jumps = []
+    """Jumps: the k-th table has the message 2^k above each one that has so many, and the scores on the way there.
+
+    Raises a ValueError if messages are above themselves.
+    """
+    jumps, most = [], messages.count().bit_length()
     jump = stored(messages.where("parent IS NOT NULL").select(
         "tree", "node", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).alias("passed")))
     while not jump.isEmpty():
+        if len(jumps) > most:
+            raise ValueError("some messages reply to one of their own replies")
         jumps.append(jump)
         above = jump.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("passed").alias("more"))
         jump = stored(jump.join(above, ["tree", "up"]).select(
@@ -73,7 +78,12 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
     (null for roots), ``score``, ``role`` and ``text``; a null role or text is
     empty. ``loss_spans`` has the start (from 0) and length, in characters of
     the conversation, of each text whose role is ``learn_from``.
+
+    A message whose parent is missing is a root. Messages that reply to their own replies raise a ValueError.
     """
+    known = messages.select("tree", F.col("node").alias("parent"), F.lit(True).alias("is_known"))
+    messages = messages.select("tree", "node", "parent", "score", "role", "text").join(known, ["tree", "parent"], "left").withColumn(
+        "parent", F.when(F.col("is_known"), F.col("parent")))
     role, text = F.coalesce("role", F.lit("")), escaped(F.coalesce("text", F.lit("")))
     head = F.concat(F.lit(TURN), F.replace(escaped(role), F.lit("\n"), F.lit("\\n")), F.lit("\n"))
     turns = messages.select("tree", "node", F.concat(head, text, F.lit(END)).alias("turn"), F.length(head).alias("head"),

@@ -13,7 +13,9 @@ Pages need not be well-formed: tags may be left open, cut off or unbalanced.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 
@@ -45,8 +47,12 @@ _OUTSIDE_NAMES = frozenset(
 _INSIDE_NAMES = frozenset("article articlebody content entry main post story".split())
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _NAME = re.compile(r"[a-z]+")
+#: What only the article has; a form around one of these wraps the page. And the end of a form.
+_ARTICLE_TAG, _FORM_END = re.compile(r"<(?:article|main|h1)\b", re.I), re.compile(r"</form\b", re.I)
 #: Capacities: of a region's kind, of plain text of full length, and between neighbours.
 REGION, PLAIN, NEXT, SIBLING = 12.0, 3.0, 1.0, 1.0
+#: Capacity that counts as none.
+_NONE = 1e-9
 
 
 @dataclass
@@ -65,10 +71,33 @@ def _region(tag: str, attributes: str, outer: int) -> int:
         return -1
     if tag in ("body", "html"):
         return 0
-    names = set(_NAME.findall(" ".join(_NAMES.findall(attributes)).lower())) if "=" in attributes else ()
-    if names and not names.isdisjoint(_OUTSIDE_NAMES) and names.isdisjoint(_INSIDE_NAMES):
+    kinds = {_kind(name) for value in _NAMES.findall(attributes) for name in value.lower().split()} if "=" in attributes else ()
+    if -1 in kinds and 1 not in kinds:
         return -1
-    return 1 if tag in _INSIDE or names and not names.isdisjoint(_INSIDE_NAMES) else outer
+    return 1 if tag in _INSIDE or 1 in kinds else outer
+
+
+def _kind(name: str) -> int:
+    """1 for the name of an article's region, -1 for that of another, 0 if it tells nothing.
+
+    In a compound the other region decides: "post-comments" are comments. Only a header may be the article's own.
+    """
+    words = set(_NAME.findall(name))
+    outside, inside = words & _OUTSIDE_NAMES, words & _INSIDE_NAMES
+    if inside:
+        return -1 if outside - {"header"} else 1
+    return -1 if outside else 0
+
+
+def _wraps_page(html: str) -> Callable[[int], bool]:
+    """Tells of a form that begins at a position whether the article lies in it."""
+    articles, ends = ([m.start() for m in pattern.finditer(html)] for pattern in (_ARTICLE_TAG, _FORM_END))
+
+    def wraps(at: int) -> bool:
+        article, end = bisect_right(articles, at), bisect_right(ends, at)
+        return article < len(articles) and (end == len(ends) or articles[article] < ends[end])
+
+    return wraps
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -77,6 +106,7 @@ def text_blocks(html: str) -> list[Block]:
     stack = [("", 0, 0, 0)]  # tag, region, number of the element, number of the one around it
     parts: list[str] = []
     linked = links = elements = 0
+    wraps_page = _wraps_page(html)
 
     def close() -> None:
         nonlocal linked
@@ -110,7 +140,8 @@ def text_blocks(html: str) -> list[Block]:
             if stack[-1][0] == "p" or tag == "li" and stack[-1][0] == "li":
                 stack.pop()
             elements += 1
-            stack.append((tag, _region(tag, attributes, stack[-1][1]), elements, stack[-1][2]))
+            kind = "div" if tag == "form" and wraps_page(match.start()) else tag
+            stack.append((tag, _region(kind, attributes, stack[-1][1]), elements, stack[-1][2]))
     close()
     return blocks
 
@@ -125,8 +156,9 @@ def content_weight(block: Block) -> float:
 def minimum_cut(weights: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
     """Which nodes stay with the source in a minimum cut; positive weights tie to it, negative ones to the sink.
 
-    Flow is sent along shortest paths from nodes with capacity left from the
-    source to nodes with capacity left to the sink.
+    Flow is sent in rounds. A round orders nodes by their distance from the
+    source and fills all paths that lead away from it; few rounds are needed,
+    however long the page is.
     """
     left = list(weights)
     if all(w > 0 for w in left) or all(w <= 0 for w in left):
@@ -135,30 +167,49 @@ def minimum_cut(weights: list[float], edges: dict[tuple[int, int], float]) -> li
     for (a, b), capacity in edges.items():
         room[a][b] = room[a].get(b, 0.0) + capacity
         room[b][a] = room[b].get(a, 0.0) + capacity
+    near = [list(r) for r in room]
     while True:
-        came: dict[int, int] = {i: i for i, w in enumerate(left) if w > 1e-9}
-        todo, end = deque(came), -1
-        while todo and end < 0:
+        far = {i: 0 for i, w in enumerate(left) if w > _NONE}
+        todo, reached = deque(far), False
+        while todo:
             at = todo.popleft()
-            for to, capacity in room[at].items():
-                if capacity > 1e-9 and to not in came:
-                    came[to] = at
-                    if left[to] < -1e-9:
-                        end = to
-                        break
+            reached |= left[at] < -_NONE
+            for to in near[at]:
+                if to not in far and room[at][to] > _NONE:
+                    far[to] = far[at] + 1
                     todo.append(to)
-        if end < 0:
-            return [i in came for i in range(len(left))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path[:-1]))
-        flow = min([left[path[-1]], -left[end], *(room[a][b] for a, b in steps)])
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if not reached:
+            return [i in far for i in range(len(left))]
+        tried = [0] * len(left)
+        for source in [i for i, distance in far.items() if not distance]:
+            _send(source, left, room, near, far, tried)
+
+
+def _send(source: int, left: list[float], room: list[dict[int, float]], near: list[list[int]], far: dict[int, int],
+          tried: list[int]) -> None:
+    """Send what the source has left along paths of growing distance; ``tried`` counts the used-up ways of each node."""
+    path = [source]
+    while path and left[source] > _NONE:
+        at = path[-1]
+        if left[at] < -_NONE:
+            steps = list(zip(path[:-1], path[1:]))
+            flow = min([left[source], -left[at], *(room[a][b] for a, b in steps)])
+            left[source] -= flow
+            left[at] += flow
+            for a, b in steps:
+                room[a][b] -= flow
+                room[b][a] += flow
+            path = [source]
+        elif tried[at] == len(near[at]):
+            path.pop()
+            if path:
+                tried[path[-1]] += 1
+        else:
+            to = near[at][tried[at]]
+            if room[at][to] > _NONE and far.get(to) == far[at] + 1:
+                path.append(to)
+            else:
+                tried[at] += 1
 
 
 def main_text(html: str | None) -> str:
