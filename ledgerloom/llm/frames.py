@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,19 @@ from ledgerloom.workers import ship_package
 SLICE_BYTES = 8 << 20
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run``, after which freed memory goes back to the system: a Python worker lives on between tasks and jobs."""
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return wrapped
+
+
 def with_arrow_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
                        make: Callable[[pa.RecordBatch], dict[str, pa.Array]],
                        max_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -35,7 +49,7 @@ def with_arrow_columns(df: DataFrame, text_col: str, fields: list[T.StructField]
                     [*(part.column(n) for n in names), *(made[f.name] for f in fields)],
                     [*names, *(f.name for f in fields)])
 
-    return df.mapInArrow(run, T.StructType([*kept, *fields]))
+    return df.mapInArrow(tidy(run), T.StructType([*kept, *fields]))
 
 
 def stored(df: DataFrame) -> DataFrame:

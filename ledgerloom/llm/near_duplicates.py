@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.blocks import per_block
 from ledgerloom.llm.components import components
-from ledgerloom.llm.frames import SLICE_BYTES, free_name, stored
+from ledgerloom.llm.frames import SLICE_BYTES, free_name, stored, tidy
 from ledgerloom.llm.words import SPACED, Words, mixed, text_slices
 from ledgerloom.workers import ship_package
 
@@ -131,7 +131,7 @@ def sketched(docs: DataFrame) -> DataFrame:
                     [rows.column("row"), rows.column("id"), pa.array(copy.view(np.int64)), pa.array(words.counts, pa.int64()), flat],
                     ["row", "id", "copy", "n_words", "sketches"])
 
-    return docs.mapInArrow(run, "row long, id long, copy long, n_words long, sketches array<long>")
+    return docs.mapInArrow(tidy(run), "row long, id long, copy long, n_words long, sketches array<long>")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -152,7 +152,7 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
 
     side = lambda name: docs.select(F.col("row").alias(name), F.col("text").alias(f"text_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "from", "to", "text_a", "text_b")
-            .mapInArrow(run, "from long, to long"))
+            .mapInArrow(tidy(run), "from long, to long"))
 
 
 def common_features(parts: list[np.ndarray], cut: int) -> np.ndarray:

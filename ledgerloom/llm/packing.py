@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.llm.frames import SLICE_BYTES, stored
+from ledgerloom.llm.frames import SLICE_BYTES, stored, tidy
 from ledgerloom.llm.tokens import ByteTokenizer, kept_by_worker, spread
 from ledgerloom.llm.words import text_slices
 from ledgerloom.workers import ship_package
@@ -37,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = kept_by_worker(ByteTokenizer, tokenizer_path)
         for batch in batches:
-            for rows in text_slices(batch, text_col, SLICE_BYTES):
+            for rows in text_slices(batch, text_col, SLICE_BYTES // 4):
                 ids, counts = encode(rows.column(text_col))
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
                 pieces = -(-counts // capacity)
@@ -56,7 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                 yield pa.RecordBatch.from_pydict(made)
 
     schema = f"`{id_col}` {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return docs.select(id_col, text_col).mapInArrow(run, schema).withColumn("part", F.spark_partition_id())
+    return docs.select(id_col, text_col).mapInArrow(tidy(run), schema).withColumn("part", F.spark_partition_id())
 
 
 class PackingPlan:

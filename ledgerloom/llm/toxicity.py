@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.llm.frames import SLICE_BYTES, stored, with_arrow_columns
+from ledgerloom.llm.frames import SLICE_BYTES, stored, tidy, with_arrow_columns
 from ledgerloom.llm.words import text_slices
 from ledgerloom.workers import ship_package
 
@@ -185,7 +185,7 @@ def word_evidence(labelled: DataFrame) -> DataFrame:
                      pa.array([*(c for _, c in seen), *[None] * len(clean)], pa.string()),
                      pa.array([*[0] * len(seen), *clean.values()], pa.int64())], ["word", "around", "clean"])
 
-    made = labelled.mapInArrow(run, "word string, around string, clean long")
+    made = labelled.mapInArrow(tidy(run), "word string, around string, clean long")
     each = made.groupBy("word", F.xxhash64("around").alias("around"), F.col("around").isNotNull().cast("long").alias("toxic")).agg(
         F.sum("clean").alias("clean"))
     return each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
