@@ -8,10 +8,14 @@ texts decides.
 
 Texts with equal words are grouped before anything else and count as one.
 Every group that shares a sketch first compares its members with one leader,
-which joins most near copies. Then all members of a group that are still apart
-are compared with each other, so no similar pair of a group is missed. Large
-groups are cut into blocks, each pair of blocks is a piece of work of its own,
-and counts of common features leave few pairs to align.
+which joins most near copies. Members of a group that are still apart are then
+compared with each other, so no similar pair of a group is missed.
+
+Whole texts are fetched only where they can matter: a further sketch of 128
+bytes, the profile of a text, rules out pairs that are clearly different, and so
+splits a group of texts that merely share a passage into small clusters. Large
+groups and clusters are cut into blocks, and each pair of blocks is a piece of
+work of its own.
 """
 
 from __future__ import annotations
@@ -38,6 +42,10 @@ RUN = 5
 FEATURES, SKETCHES = 3, 16
 #: Texts and words of a block of a group, about. Two blocks are in memory at once.
 BLOCK_TEXTS, BLOCK_WORDS = 512, 1 << 20
+#: Bytes of a profile, and profiles in a block of a group, about.
+MARKS, BLOCK_PROFILES = 128, 1024
+#: Standard deviations by which profiles may differ more than their texts; fewer than one similar pair in a million does.
+DEVIATIONS = 6
 #: Features in more texts than this are counted by a matrix product, others pair by pair.
 FEW, COLUMNS = 32, 4096
 
@@ -61,10 +69,27 @@ def labelled_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return text, runs
 
 
-def sketches(words: Words) -> np.ndarray:
-    """SKETCHES hashes for each text (rows); 0 for texts without a run of words."""
-    text, runs = labelled_runs(words)
-    counts = np.bincount(text, minlength=len(words.counts))
+def profiles(text: np.ndarray, runs: np.ndarray, texts: int) -> np.ndarray:
+    """MARKS bytes for each of ``texts`` (rows): each tells the smallest feature in its share of all hashes, 0 without one."""
+    none = np.iinfo(np.uint64).max
+    least = np.full(texts * MARKS, none)
+    np.minimum.at(least, text * MARKS + (runs >> U(57)).astype(np.int64), runs)
+    return np.where(least == none, U(0), least % U(255) + U(1)).astype(np.uint8).reshape(texts, MARKS)
+
+
+def may_align(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float) -> np.ndarray:
+    """Whether texts with profiles ``a`` and ``b`` and so many features can be as similar as ``least``; operands broadcast."""
+    either = np.count_nonzero(a | b, axis=-1)
+    same = np.count_nonzero(a == b, axis=-1) - (MARKS - either)
+    # Marks are drawn from the features of both texts without putting any back.
+    drawn = np.minimum(either * (1 + least) / np.maximum(size_a + size_b, 1), 1)
+    enough = least * either - DEVIATIONS * np.sqrt(least * (1 - least) * either * (1 - drawn)) - 1
+    return (same >= enough) & (np.minimum(size_a, size_b) >= least * np.maximum(size_a, size_b) - 1e-6)
+
+
+def sketches(text: np.ndarray, runs: np.ndarray, texts: int) -> np.ndarray:
+    """SKETCHES hashes for each of ``texts`` (rows); 0 for texts without a run of words."""
+    counts = np.bincount(text, minlength=texts)
     out = np.zeros((len(counts), SKETCHES), U)
     top = np.iinfo(np.uint64).max
     # Hashes below this hold the smallest few of a text, but for one text in many millions.
@@ -114,7 +139,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """``row``, ``id``, ``copy`` (hash of all words), ``n_words`` and ``sketches`` (null without five words)."""
+    """``row``, ``id``, ``copy`` (hash of all words), ``n_words``, ``sketches`` (null without five words) and ``profile``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,15 +148,35 @@ def sketched(docs: DataFrame) -> DataFrame:
                 place = np.arange(len(words.key)) - words.first[words.text]
                 sums = np.append(mixed(words.key + place.astype(U) * U(0x9E3779B97F4A7C15)), U(0))
                 copy = mixed(np.add.reduceat(sums, words.first[:-1]) * (words.counts > 0) + words.counts.astype(U))
-                found = sketches(words)
+                text, runs = labelled_runs(words)
+                found = sketches(text, runs, rows.num_rows)
+                marks = pa.array([p.tobytes() for p in profiles(text, runs, rows.num_rows)], pa.binary())
                 flat = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(found) + 1) * SKETCHES, pa.int32()), pa.array(found.view(np.int64).ravel()),
                     mask=pa.array(words.counts < RUN))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("row"), rows.column("id"), pa.array(copy.view(np.int64)), pa.array(words.counts, pa.int64()), flat],
-                    ["row", "id", "copy", "n_words", "sketches"])
+                    [rows.column("row"), rows.column("id"), pa.array(copy.view(np.int64)), pa.array(words.counts, pa.int64()), flat, marks],
+                    ["row", "id", "copy", "n_words", "sketches", "profile"])
 
-    return docs.mapInArrow(tidy(run), "row long, id long, copy long, n_words long, sketches array<long>")
+    return docs.mapInArrow(tidy(run), "row long, id long, copy long, n_words long, sketches array<long>, profile binary")
+
+
+def marks_of(rows: pa.RecordBatch | pa.Table, profile: str, n_words: str) -> tuple[np.ndarray, np.ndarray]:
+    """(profiles, numbers of features) in two columns."""
+    flat = np.frombuffer(b"".join(rows.column(profile).to_pylist()), np.uint8)
+    return flat.reshape(-1, MARKS), rows.column(n_words).to_numpy() - (RUN - 1)
+
+
+def worth_aligning(pairs: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
+    """Those ``pairs`` (nodes a and b) whose profiles allow ``similarity``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (a, size_a), (b, size_b) = marks_of(batch, "profile_a", "n_a"), marks_of(batch, "profile_b", "n_b")
+            yield batch.select(["a", "b"]).filter(pa.array(may_align(a, b, size_a, size_b, similarity), pa.bool_()))
+
+    side = lambda name: copies.select(F.col("node").alias(name), F.col("profile").alias(f"profile_{name}"), F.col("n_words").alias(f"n_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(tidy(run), "a long, b long")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -203,29 +248,76 @@ def linked(parts: list[np.ndarray], component: np.ndarray, cut: int, least: floa
     return out
 
 
-def compared_groups(members: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Components ``from`` and ``to`` of similar texts, from all pairs of each group's members that are not one component."""
+def block_pairs(members: DataFrame, group: str, blocks: str, *columns: str) -> DataFrame:
+    """``block``, ``side`` and ``columns`` of each node in every pair of its group's blocks; a block with itself has only side 1."""
+    mine = members.withColumn("mine", F.pmod(F.xxhash64("node", F.lit(1)), blocks))
+    return mine.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))).select(
+        F.xxhash64(group, F.least("mine", "other"), F.greatest("mine", "other")).alias("block"),
+        F.when(F.col("mine") < F.col("other"), 0).otherwise(1).alias("side"), *columns)
+
+
+def sides(rows: pa.Table) -> tuple[pa.Table, int]:
+    """Rows of a piece of work by side, and how many are on side 0."""
+    rows = rows.sort_by("side")
+    return rows, int(np.searchsorted(rows.column("side").to_numpy(), 1))
+
+
+def tied(possible: np.ndarray) -> list[tuple[int, int]]:
+    """(first, other) for all members of each cluster that a symmetric matrix of possible pairs connects."""
+    left, out = np.ones(len(possible), bool), []
+    for first in np.flatnonzero(possible.any(1)).tolist():
+        near = possible[first] & left if left[first] else np.zeros(0, bool)
+        left[first] = False
+        while near.any():
+            at = np.flatnonzero(near & left)
+            left[at] = False
+            out += [(first, other) for other in at.tolist() if other != first]
+            near = possible[at].any(0) & left
+    return out
+
+
+def clusters(members: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``cluster`` of the members that may be similar to one of their group in another component."""
 
     def run(block: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        rows = rows.sort_by("side")
+        rows, cut = sides(rows)
+        marks, size = marks_of(rows, "profile", "n_words")
+        component, n = rows.column("component").to_numpy(), rows.num_rows
+        possible = np.zeros((n, n), bool)
+        step = max(1, (1 << 24) // (n * MARKS))
+        for lo in range(0, cut or n, step):
+            part = slice(lo, min(lo + step, cut or n))
+            possible[part, cut:] = may_align(marks[part, None], marks[None, cut:], size[part, None], size[None, cut:], similarity)
+        possible &= component[:, None] != component
+        ends = np.array(tied(possible | possible.T), np.int64).reshape(-1, 2)
+        node = rows.column("node").to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(node[ends[:, 0]]), pa.array(node[ends[:, 1]])], ["a", "b"])
+
+    # Many groups have the same members under several sketches; those are compared once.
+    groups = members.groupBy("k", "sketch").agg(
+        F.xxhash64(F.bit_xor(F.xxhash64("node")), F.count("*")).alias("same"), F.ceil(F.count("*") / BLOCK_PROFILES).alias("blocks"),
+        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").drop("lo", "hi")
+    apart = members.join(groups, ["k", "sketch"]).select("same", "blocks", "node", "component").distinct()
+    pieces = block_pairs(apart, "same", "blocks", "node", "component").join(copies.select("node", "n_words", "profile"), "node")
+    ties = stored(per_block(pieces.repartition("block").sortWithinPartitions("block"), run, "a long, b long"))
+    return components(ties).toDF("node", "cluster")
+
+
+def compared_clusters(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Components ``from`` and ``to`` of similar texts, from all pairs of each cluster's members that are not one component."""
+
+    def run(block: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows, cut = sides(rows)
         text, runs = labelled_runs(Words(rows.column("text"), SPACED))
         parts = np.split(runs, np.searchsorted(text, np.arange(1, rows.num_rows)))
-        cut = int(np.searchsorted(rows.column("side").to_numpy(), 1))  # a block with itself has only side 1
         links = linked(parts, rows.column("component").to_numpy(), cut, similarity)
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["from", "to"])
 
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS))
-    # Many groups have the same members under several sketches; those are compared once.
-    groups = members.groupBy("k", "sketch").agg(
-        F.bit_xor(F.xxhash64("node")).alias("same"), F.count("*").alias("n"), blocks.alias("blocks"),
-        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").drop("lo", "hi")
-    apart = members.join(groups, ["k", "sketch"]).select("same", "n", "blocks", "node", "component").distinct()
-    mine = apart.withColumn("mine", F.pmod(F.xxhash64("node", F.lit(1)), "blocks"))
-    pieces = mine.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        F.xxhash64("same", "n", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"),
-        F.when(F.col("mine") < F.col("other"), 0).otherwise(1).alias("side"), "node", "component")
-    texts = pieces.join(docs, pieces["node"] == docs["row"]).select("block", "side", "component", "text")
-    return per_block(texts.repartition("block").sortWithinPartitions("block"), run, "from long, to long")
+    sized = members.join(members.groupBy("cluster").agg(blocks.alias("blocks")), "cluster")
+    pieces = block_pairs(sized, "cluster", "blocks", "node", "component")
+    rows = pieces.join(texts, pieces["node"] == texts["row"]).select("block", "side", "component", "text")
+    return per_block(rows.repartition("block").sortWithinPartitions("block"), run, "from long, to long")
 
 
 def with_leader(members: DataFrame) -> DataFrame:
@@ -254,15 +346,22 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "d
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn(
         "row", F.monotonically_increasing_id())
     found = stored(sketched(texts))
-    copies = stored(found.groupBy("copy", "n_words").agg(F.min("row").alias("node"), F.first("sketches").alias("sketches")))
-    members = stored(with_leader(copies.select("node", "n_words", F.posexplode("sketches").alias("k", "sketch"))))
-    # Only these texts can be compared; the others are not shuffled again.
-    compared = stored(texts.join(members.select(F.col("node").alias("row")).distinct(), "row").select("row", "text"))
-    pairs = members.where("node <> leader").select(
-        F.col("node").alias("a"), F.col("leader").alias("b"), F.col("node").alias("from"), F.col("leader").alias("to")).distinct()
-    near = stored(verified(pairs, compared, similarity))
+    copies = stored(found.groupBy("copy", "n_words").agg(
+        F.min("row").alias("node"), F.first("sketches").alias("sketches"), F.first("profile").alias("profile")))
+    members = stored(with_leader(copies.select("node", F.posexplode("sketches").alias("k", "sketch"))))
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        # The list is stored first, so its size is known before any text is shuffled.
+        return stored(texts.join(stored(nodes.distinct()), "row").select("row", "text"))
+
+    pairs = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    pairs = stored(worth_aligning(pairs, copies, similarity))
+    led = texts_of(pairs.select(F.col("a").alias("row")).union(pairs.select("b")))
+    near = stored(verified(pairs.select("a", "b", F.col("a").alias("from"), F.col("b").alias("to")), led, similarity))
     members = stored(renamed(members.drop("leader").withColumn("component", F.col("node")), "component", near))
-    rest = stored(compared_groups(members, compared, similarity))
+    apart = stored(clusters(members, copies, similarity).join(members.select("node", "component").distinct(), "node")
+                   .join(copies.select("node", "n_words"), "node"))
+    rest = stored(compared_clusters(apart, texts_of(apart.select(F.col("node").alias("row"))), similarity))
     classes = renamed(renamed(copies.select("copy", "n_words", "node"), "node", near), "node", rest)
     rows = found.select("row", "id", "copy", "n_words").join(classes, ["copy", "n_words"])
     order = F.struct(F.col("id").isNull().alias("none"), "id", "row")
