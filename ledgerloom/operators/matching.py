@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from ledgerloom.functions.columns import ORIGINATOR_TOKEN, money_total, to_total
 from ledgerloom.operators.util import union_all
-from ledgerloom.sources.checkpoints import state_root
+from ledgerloom.sources.checkpoints import stored
 from ledgerloom.workers import ship_package
 
 
@@ -68,14 +68,14 @@ def pair_in_order(ledger: DataFrame, bank: DataFrame, lag_days: int) -> DataFram
 
     def numbered(df: DataFrame, side: int) -> DataFrame:
         # A digest stands for the whole content, which may hold long memos.
-        key = F.md5(F.to_json(F.struct("bu", "remarks", F.col("credit").cast("decimal(28,2)").alias("credit"))))
+        key = F.unhex(F.md5(F.to_json(F.struct("bu", "remarks", F.col("credit").cast("decimal(28,2)").alias("credit")))))
         rows = df.select("id", key.alias("key"), F.unix_date("txn_date").cast("long").alias("day"), F.lit(side).alias("side"))
         return rows.withColumn("number", F.row_number().over(Window.partitionBy("key", "day").orderBy("id")) - 1)
 
     led, bnk = numbered(ledger, 0), numbered(bank, 1)
     counts = led.unionByName(bnk).groupBy("key", "day", "side").agg(F.count(F.lit(1)).alias("n"))
     runs = counts.repartition("key").sortWithinPartitions("key", "day", "side").mapInArrow(
-        _pairings(lag_days), "key string, ledger_day long, ledger_first long, bank_day long, bank_first long, n long")
+        _pairings(lag_days), "key binary, ledger_day long, ledger_first long, bank_day long, bank_first long, n long")
     pairs = runs.select("key", "ledger_day", "bank_day", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"),
                         "ledger_first", "bank_first")
     pairs = pairs.select("key", "ledger_day", "bank_day", (F.col("ledger_first") + F.col("i")).alias("ledger_number"),
@@ -96,31 +96,28 @@ def match_lines(ledger: DataFrame, bank: DataFrame, lag_days: int = 3) -> DataFr
     the other side has one of equal unit and remarks within the same days, else
     'unmatched'. ``other_date`` is the date of the match.
     """
-    spark = ledger.sparkSession
-    state_root(spark)
-
     def scoped(df: DataFrame, id_col: str, txn_type: F.Column) -> DataFrame:
         rows = df.where((F.col("status") == "clean") & F.col("remarks").contains(ORIGINATOR_TOKEN))
-        return rows.select(F.col(id_col).alias("id"), "bu", "remarks", "txn_date", "credit", txn_type.alias("txn_type")).checkpoint()
+        return stored(rows.select(F.col(id_col).alias("id"), "bu", "remarks", "txn_date", "credit", txn_type.alias("txn_type")))
 
     led = scoped(ledger, "line_id", F.col("txn_type"))
     bnk = scoped(bank, "bank_line_id", F.lit(None).cast("string"))
 
-    single = pair_in_order(led, bnk, lag_days).checkpoint()
-    led_left = led.join(single.select(F.col("ledger_id").alias("id")), "id", "left_anti")
-    bnk_left = bnk.join(single.select(F.col("bank_id").alias("id")), "id", "left_anti").checkpoint()
-    led_left = led_left.checkpoint()
+    single = stored(pair_in_order(led, bnk, lag_days))
+    of_ledger = single.select(F.col("ledger_id").alias("id"), F.col("bank_id").alias("bank_line_id"), F.col("bank_date").alias("other_date"))
+    of_bank = lambda found: found.select(F.col("bank_id").alias("id"), F.col("bank_id").alias("bank_line_id"), F.col("ledger_date").alias("other_date"))
+    # Each side meets its matches once; a line without one has no other date.
+    led, bnk = stored(led.join(of_ledger, "id", "left")), stored(bnk.join(of_bank(single), "id", "left"))
+    led_left, bnk_left = (side.where("other_date IS NULL").drop("bank_line_id", "other_date") for side in (led, bnk))
 
     day = ["bu", "remarks", "txn_date"]
     lumps = led_left.groupBy(*day).agg(F.sum("credit").alias("credit"), F.count(F.lit(1)).alias("lines"), F.min("id").alias("id"))
-    lumped = pair_in_order(lumps.where("lines > 1"), bnk_left, lag_days).checkpoint()
+    lumped = stored(pair_in_order(lumps.where("lines > 1"), bnk_left, lag_days))
     taken = lumps.select("id", *day).join(lumped.select(F.col("ledger_id").alias("id"), "bank_id", "bank_date"), "id").drop("id")
 
-    def matched(rows: DataFrame, side: str, found: DataFrame, status: str) -> DataFrame:
-        return rows.join(found, "id").withColumn("side", F.lit(side)).withColumn("status", F.lit(status))
+    def matched(rows: DataFrame, side: str, status: str) -> DataFrame:
+        return rows.where("other_date IS NOT NULL").withColumn("side", F.lit(side)).withColumn("status", F.lit(status))
 
-    of_ledger = single.select(F.col("ledger_id").alias("id"), F.col("bank_id").alias("bank_line_id"), F.col("bank_date").alias("other_date"))
-    of_bank = lambda found: found.select(F.col("bank_id").alias("id"), F.col("bank_id").alias("bank_line_id"), F.col("ledger_date").alias("other_date"))
     in_lumps = led_left.join(taken, day).withColumnsRenamed({"bank_id": "bank_line_id", "bank_date": "other_date"})
 
     led_over = led_left.join(taken.select(*day), day, "left_anti")
@@ -137,9 +134,9 @@ def match_lines(ledger: DataFrame, bank: DataFrame, lag_days: int = 3) -> DataFr
 
     cols = ["side", F.col("id").alias("line_id"), "bu", "remarks", "txn_date", "txn_type", "credit", "status", "bank_line_id", "other_date"]
     return union_all([df.select(*cols) for df in (
-        matched(led, "ledger", of_ledger, "matched"), matched(bnk, "bank", of_bank(single), "matched"),
+        matched(led, "ledger", "matched"), matched(bnk, "bank", "matched"),
         in_lumps.withColumn("side", F.lit("ledger")).withColumn("status", F.lit("lump_sum")),
-        matched(bnk_left, "bank", of_bank(lumped), "lump_sum"),
+        matched(bnk_left.join(of_bank(lumped), "id"), "bank", "lump_sum"),
         left_over(led_over, "ledger", by_bank), left_over(bnk_over, "bank", by_ledger),
     )])
 
