@@ -26,9 +26,9 @@ def versions_by_line(stored: DataFrame, exported: DataFrame) -> DataFrame:
     differs from the stored one, whose month is ``stored_period``.
     """
     period = F.when(F.col("status") == "clean", F.col("year") * 100 + F.col("month")).otherwise(0).cast("int")
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        exported.dropDuplicates(["line_id", "exported_at"]).withColumn("is_stored", F.lit(False)))
-    both = both.withColumn("period", period)
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(exported.withColumn("is_stored", F.lit(False)))
+    # Dealt out by line, rows stay in place for the copies as well as for the order of versions.
+    both = both.repartition("line_id").dropDuplicates(["line_id", "exported_at", "is_stored"]).withColumn("period", period)
     line = Window.partitionBy("line_id")
     of_stored = lambda value: F.max(F.when(F.col("is_stored"), value)).over(line)
     fresh = both.withColumn("stored_at", of_stored(F.col("exported_at"))).where(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.ledger_changes import month_changes, versions_by_line
+from ledgerloom.sources.checkpoints import stored
 
 #: Months are numbered year * 100 + month; rejected lines, which have no month, are kept under 0.
 _PLACES = "snapshot int, period int, version int, total decimal(28,2)"
@@ -57,8 +58,10 @@ class LedgerStore:
         so taking in an export again changes nothing.
         """
         places = self.places()
-        old = self.lines().join(exported.select("line_id").distinct(), "line_id", "left_semi")
-        versions = versions_by_line(old, exported).checkpoint()
+        old = self.lines()
+        if places:
+            old = old.join(exported.select("line_id").distinct(), "line_id", "left_semi")
+        versions = stored(versions_by_line(old, exported))
         totals = self.spark.createDataFrame([(p, t) for p, (_, t) in places.items()], "period int, base decimal(28,2)")
         log = month_changes(versions, totals).checkpoint()
 
