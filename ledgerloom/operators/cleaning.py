@@ -100,8 +100,17 @@ def load_bank(
     noise_tokens: tuple[str, ...] = ("CASH CONCENTRATION",),
     allow_thousands: bool = False,
 ) -> DataFrame:
-    """Clean bank lines and attach units; status is the first of missing, zero, noise, unmapped, clean."""
-    lines = raw.dropDuplicates(["bank_line_id"])
+    """Clean bank lines, without copies, and attach units; status is the first of missing, zero, noise, unmapped, clean."""
+    return clean_bank(raw.dropDuplicates(["bank_line_id"]), mapping, noise_tokens, allow_thousands)
+
+
+def clean_bank(
+    lines: DataFrame,
+    mapping: DataFrame,
+    noise_tokens: tuple[str, ...] = ("CASH CONCENTRATION",),
+    allow_thousands: bool = False,
+) -> DataFrame:
+    """Type, map and tag every row of ``lines``, copies too."""
     name = normalize_text("account_name")
     txn_date = parse_mixed_dates("txn_date")
     typed = lines.select(
@@ -222,6 +231,6 @@ def trimmed_upper(value: str | None) -> str | None:
 
 
 __all__ = [
-    "build_unit_mapping", "clean_ledger", "clean_rows", "ingest_health", "latest_ledger_lines", "ledger_corrections",
+    "build_unit_mapping", "clean_bank", "clean_ledger", "clean_rows", "ingest_health", "latest_ledger_lines", "ledger_corrections",
     "load_bank", "load_deposits", "load_ledger", "mapping_coverage", "trim_padding", "trimmed_upper",
 ]

@@ -66,23 +66,27 @@ def pair_in_order(ledger: DataFrame, bank: DataFrame, lag_days: int) -> DataFram
     """
     ship_package(ledger.sparkSession)
 
-    def numbered(df: DataFrame, side: int) -> DataFrame:
+    def numbered(df: DataFrame) -> DataFrame:
         # A digest stands for the whole content, which may hold long memos.
         key = F.unhex(F.md5(F.to_json(F.struct("bu", "remarks", F.col("credit").cast("decimal(28,2)").alias("credit")))))
-        rows = df.select("id", key.alias("key"), F.unix_date("txn_date").cast("long").alias("day"), F.lit(side).alias("side"))
+        # Neither is ever null. Saying so keeps joins from filtering them, so that all uses share one shuffle.
+        day = F.coalesce(F.unix_date("txn_date"), F.lit(0)).cast("long")
+        rows = df.select("id", F.coalesce(key, F.lit(b"")).alias("key"), day.alias("day"))
         return rows.withColumn("number", F.row_number().over(Window.partitionBy("key", "day").orderBy("id")) - 1)
 
-    led, bnk = numbered(ledger, 0), numbered(bank, 1)
-    counts = led.unionByName(bnk).groupBy("key", "day", "side").agg(F.count(F.lit(1)).alias("n"))
+    led, bnk = numbered(ledger), numbered(bank)
+    # Counts come from the numbered rows, which lie together by content and day.
+    counted = lambda rows, side: rows.groupBy("key", "day").agg((F.max("number") + 1).cast("long").alias("n")).withColumn("side", F.lit(side))
+    counts = counted(led, 0).unionByName(counted(bnk, 1))
     runs = counts.repartition("key").sortWithinPartitions("key", "day", "side").mapInArrow(
         _pairings(lag_days), "key binary, ledger_day long, ledger_first long, bank_day long, bank_first long, n long")
-    pairs = runs.select("key", "ledger_day", "bank_day", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"),
-                        "ledger_first", "bank_first")
-    pairs = pairs.select("key", "ledger_day", "bank_day", (F.col("ledger_first") + F.col("i")).alias("ledger_number"),
-                         (F.col("bank_first") + F.col("i")).alias("bank_number"))
-    led = led.select("key", F.col("day").alias("ledger_day"), F.col("number").cast("long").alias("ledger_number"), F.col("id").alias("ledger_id"))
+    # A ledger day has one run for each bank day that takes from it, so ledger rows meet a few runs where they lie.
+    led = led.select("key", F.col("day").alias("ledger_day"), F.col("number").cast("long").alias("place"), F.col("id").alias("ledger_id"))
+    place = F.col("place") - F.col("ledger_first")
+    taken = led.join(runs, ["key", "ledger_day"]).where((place >= 0) & (place < F.col("n"))).select(
+        "key", "ledger_day", "bank_day", "ledger_id", (F.col("bank_first") + place).alias("bank_number"))
     bnk = bnk.select("key", F.col("day").alias("bank_day"), F.col("number").cast("long").alias("bank_number"), F.col("id").alias("bank_id"))
-    both = pairs.join(led, ["key", "ledger_day", "ledger_number"]).join(bnk, ["key", "bank_day", "bank_number"])
+    both = taken.join(bnk, ["key", "bank_day", "bank_number"])
     return both.select("ledger_id", "bank_id", F.date_from_unix_date(F.col("ledger_day").cast("int")).alias("ledger_date"),
                        F.date_from_unix_date(F.col("bank_day").cast("int")).alias("bank_date"))
 
@@ -112,16 +116,17 @@ def match_lines(ledger: DataFrame, bank: DataFrame, lag_days: int = 3) -> DataFr
 
     day = ["bu", "remarks", "txn_date"]
     lumps = led_left.groupBy(*day).agg(F.sum("credit").alias("credit"), F.count(F.lit(1)).alias("lines"), F.min("id").alias("id"))
-    lumped = stored(pair_in_order(lumps.where("lines > 1"), bnk_left, lag_days))
+    lumps = stored(lumps.where("lines > 1").drop("lines"))
+    lumped = stored(pair_in_order(lumps, bnk_left, lag_days))
     taken = lumps.select("id", *day).join(lumped.select(F.col("ledger_id").alias("id"), "bank_id", "bank_date"), "id").drop("id")
 
     def matched(rows: DataFrame, side: str, status: str) -> DataFrame:
         return rows.where("other_date IS NOT NULL").withColumn("side", F.lit(side)).withColumn("status", F.lit(status))
 
-    in_lumps = led_left.join(taken, day).withColumnsRenamed({"bank_id": "bank_line_id", "bank_date": "other_date"})
-
-    led_over = led_left.join(taken.select(*day), day, "left_anti")
-    bnk_over = bnk_left.join(lumped.select(F.col("bank_id").alias("id")), "id", "left_anti")
+    # Lines left meet the lumps once; a ledger day has one lump at most.
+    led_left = stored(led_left.join(taken.withColumnsRenamed({"bank_id": "bank_line_id", "bank_date": "other_date"}), day, "left"))
+    bnk_left = stored(bnk_left.join(of_bank(lumped), "id", "left"))
+    led_over, bnk_over = (side.where("other_date IS NULL").drop("bank_line_id", "other_date") for side in (led_left, bnk_left))
     near = lambda sign: F.explode(F.transform(F.sequence(F.lit(0), F.lit(lag_days)), lambda i: F.date_add("txn_date", sign * i)))
     # Days with a line left over, each spread over the days on which it could meet one of the other side.
     by_bank = bnk_over.select("bu", "remarks", near(-1).alias("txn_date")).distinct().withColumn("near", F.lit(True))
@@ -135,8 +140,7 @@ def match_lines(ledger: DataFrame, bank: DataFrame, lag_days: int = 3) -> DataFr
     cols = ["side", F.col("id").alias("line_id"), "bu", "remarks", "txn_date", "txn_type", "credit", "status", "bank_line_id", "other_date"]
     return union_all([df.select(*cols) for df in (
         matched(led, "ledger", "matched"), matched(bnk, "bank", "matched"),
-        in_lumps.withColumn("side", F.lit("ledger")).withColumn("status", F.lit("lump_sum")),
-        matched(bnk_left.join(of_bank(lumped), "id"), "bank", "lump_sum"),
+        matched(led_left, "ledger", "lump_sum"), matched(bnk_left, "bank", "lump_sum"),
         left_over(led_over, "ledger", by_bank), left_over(bnk_over, "bank", by_ledger),
     )])
 

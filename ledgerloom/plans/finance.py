@@ -69,6 +69,15 @@ class FinanceInputs:
             lambda: C.load_deposits(self.raw("deposit_lines"), self.raw("unit_aliases"), self.allow_thousands),
         )
 
+    def lines_to_match(self) -> tuple[DataFrame, DataFrame]:
+        """Ledger lines and clean bank lines for matching, which needs no entities or account names.
+
+        They are left out before copies are dropped, so they are not shuffled.
+        """
+        ledger = C.load_ledger(self.raw("ledger_lines").withColumn("entity", F.lit("")), self.allow_thousands)
+        bank = C.clean_rows(C.clean_bank(self.raw("bank_lines"), self.mapping, allow_thousands=self.allow_thousands))
+        return ledger, bank.select("bank_line_id", "bu", "txn_date", "remarks", "credit", "status").dropDuplicates(["bank_line_id"])
+
     def slices(self, year: int | None, month: int | None):
         """Clean, token-bearing ledger, bank and deposit rows of one month (all months when None).
 
@@ -135,6 +144,9 @@ class CleanTables(FinanceInputs):
     def deposits(self) -> DataFrame:
         return self._clean("deposits", "clean").unionByName(self._clean("deposits", "quarantine"))
 
+    def lines_to_match(self) -> tuple[DataFrame, DataFrame]:
+        return self.ledger, self.bank
+
     def slices(self, year: int | None, month: int | None):
         ledger = self.store.month(year, month) if year and month else self.ledger
         sides = (ledger, self._clean("bank", "clean"), self._clean("deposits", "clean"))
@@ -285,13 +297,13 @@ def recon_digest(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, month
 def match_transactions(spark: SparkSession, root: str, lag_days: int = 3) -> DataFrame:
     """Every ledger and bank line of all months with its match: one to one, as part of a lump sum, or none."""
     fin = _inputs(spark, root)
-    return M.match_lines(fin.ledger, fin.bank, lag_days).select("side", "line_id", "credit", "status", "bank_line_id")
+    return M.match_lines(*fin.lines_to_match(), lag_days).select("side", "line_id", "credit", "status", "bank_line_id")
 
 
 def explain_variances(spark: SparkSession, root: str, lag_days: int = 3) -> DataFrame:
     """Monthly variance of each unit and cash group, split into late postings, journals and one-sided lines."""
     fin = _inputs(spark, root)
-    return M.explain_variances(M.match_lines(fin.ledger, fin.bank, lag_days))
+    return M.explain_variances(M.match_lines(*fin.lines_to_match(), lag_days))
 
 
 def suggest_account_units(spark: SparkSession, root: str, lag_days: int = 3) -> DataFrame:

@@ -115,3 +115,24 @@ def test_units_are_suggested_by_agreeing_deposits(spark, request, which):
         want += [(key, rank, bu, n, -v) for rank, (v, bu) in enumerate(units, 1)]
     got = [tuple(r) for r in M.suggest_account_units(fin.ledger, fin.bank).collect()]
     assert sorted(got) == sorted(want) and got
+
+
+def test_numbered_lines_are_shuffled_once(spark):
+    led, bank = _made_up(spark)
+    ids = lambda df, name: df.withColumnRenamed(name, "id")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = M.pair_in_order(ids(led, "line_id"), ids(bank, "bank_line_id"), 3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert plan.count("ReusedExchange") == 2  # for the ledger and the bank
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_lines_to_match_are_the_clean_lines_without_names(spark, request, which):
+    fin = J.FinanceInputs(spark, request.getfixturevalue(which))
+    for lean, full, key in zip(fin.lines_to_match(), (fin.ledger, fin.bank), ("line_id", "bank_line_id")):
+        rows = lambda df: sorted(df.where("status = 'clean'").select(key, "bu", "txn_date", "remarks", "credit").collect())
+        assert rows(lean) == rows(full)
+        assert "account_name" not in lean.columns
